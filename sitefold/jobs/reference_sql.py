@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from sitefold.jobs import merge_sql
+
 SQL_DIR = Path(__file__).with_name("sql")
 
 CHECKS = ("check_person", "check_patient", "check_visit", "check_encounter", "check_obs",
@@ -24,6 +26,7 @@ def available() -> dict[str, str]:
     """Every statement by job name."""
     out = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
     out.update(composed())
+    out.update(merge_sql.statements())
     return out
 
 

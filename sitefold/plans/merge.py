@@ -115,6 +115,7 @@ class MergeResult:
     run_dir: str
     run_ts: dt.datetime
     central_before: CentralInput
+    site_table: Callable[[str], DataFrame]
     steps: dict[str, StepResult] = field(default_factory=dict)
     crosswalks: dict[str, DataFrame] = field(default_factory=dict)
     central_after: dict[str, DataFrame] = field(default_factory=dict)
@@ -122,6 +123,10 @@ class MergeResult:
     default_location_id: int | None = None
     complete: bool = False
 
+    def site_rows(self, table: str) -> DataFrame:
+        """The site's rows of ``table`` (one per key)."""
+        return self.site_table(table)
+
     def inserted(self, table: str) -> DataFrame:
         return self.steps[table].inserted
 
@@ -195,8 +200,8 @@ class SiteMerge:
         self.specs = tuple(specs)
         self.default_location = default_location
         self.rows_per_bucket = rows_per_bucket
-        self.result = MergeResult(spark, site, self.run_dir, run_ts, central)
         self._site_cache: dict[str, DataFrame] = {}
+        self.result = MergeResult(spark, site, self.run_dir, run_ts, central, self.source)
 
     # -- inputs
     def source(self, table: str) -> DataFrame:
