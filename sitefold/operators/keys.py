@@ -50,16 +50,17 @@ def _bucket_expr(key: Column, bounds: list[int]) -> Column:
 
 
 def assign_ids(rows: DataFrame, order_col: str, id_col: str, start: int,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = ROWS_PER_BUCKET, n: int | None = None) -> DataFrame:
     """Add ``id_col = start + rank`` where rank numbers rows from 1 by ``order_col``.
 
     ``order_col`` must be a non-NULL long that is unique within ``rows``.
     ``rows`` is evaluated three times (quantiles, bucket counts, numbering), so
-    callers pass a materialised or persisted frame.
+    callers pass a materialised or persisted frame. ``n``, the row count, may be
+    given when the caller already knows it.
     """
     key = F.col(order_col)
-    stats = rows.agg(F.count(F.lit(1)).alias("n")).first()
-    n = int(stats["n"]) if stats else 0
+    if n is None:
+        n = int(rows.agg(F.count(F.lit(1)).alias("n")).first()["n"])
     buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
     bounds: list[int] = []
     if buckets > 1:

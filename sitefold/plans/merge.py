@@ -34,7 +34,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from sitefold.functions.exprs import derived_uuid
-from sitefold.operators.keys import ROWS_PER_BUCKET, assign_ids, max_value
+from sitefold.operators.keys import ROWS_PER_BUCKET, assign_ids
 from sitefold.operators.remap import (
     blank,
     crosswalk_by_uuid,
@@ -122,6 +122,7 @@ class MergeResult:
     backfill: dict[str, int] = field(default_factory=dict)
     default_location_id: int | None = None
     complete: bool = False
+    _counts: dict[str, tuple[int, int]] | None = None
 
     def site_rows(self, table: str) -> DataFrame:
         """The site's rows of ``table`` (one per key)."""
@@ -130,11 +131,26 @@ class MergeResult:
     def inserted(self, table: str) -> DataFrame:
         return self.steps[table].inserted
 
+    def table_counts(self) -> dict[str, tuple[int, int]]:
+        """Site rows and central rows before the run, per merged table, in one job."""
+        if self._counts is None:
+            parts = []
+            for name in self.steps:
+                parts.append(self.site_table(name).agg(F.count(F.lit(1)).alias("n"))
+                             .select(F.lit(name).alias("t"), F.lit("s").alias("k"), "n"))
+                parts.append(self.central_before.tables[name].agg(F.count(F.lit(1)).alias("n"))
+                             .select(F.lit(name).alias("t"), F.lit("c").alias("k"), "n"))
+            got = {(r["t"], r["k"]): int(r["n"]) for r in reduce(DataFrame.unionByName, parts)
+                   .collect()}
+            self._counts = {name: (got[(name, "s")], got[(name, "c")]) for name in self.steps}
+        return self._counts
+
     def report(self) -> DataFrame:
         """Per table: source rows, inserted, relinked, central rows after."""
-        rows = [(r.report["table_name"], r.report["source_rows"], r.report["inserted"],
-                 r.report["relinked"], r.report["central_before"] + r.report["inserted"])
-                for r in self.steps.values()]
+        counts = self.table_counts()
+        rows = [(name, counts[name][0], r.report["inserted"], r.report["relinked"],
+                 counts[name][1] + r.report["inserted"])
+                for name, r in self.steps.items()]
         return self.spark.createDataFrame(rows, REPORT_SCHEMA)
 
     def central(self, table: str) -> DataFrame:
@@ -300,13 +316,19 @@ class SiteMerge:
         if spec.rekey_uuid:
             helper.append("_rekeyed")
         d = self._step_dir(spec.name)
+        n_new = None
         if spec.key_from:
             staged_df = cand.select(*spec.columns, *helper)
             staged = _write(staged_df, f"{d}/staged")
         else:
             cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
-            start = max_value(central, spec.key)
-            numbered = assign_ids(cand, "_source_id", spec.key, start, self.rows_per_bucket)
+            # One job for the candidate count and the central maximum.
+            stats = (cand.agg(F.count(F.lit(1)).alias("n"))
+                     .crossJoin(central.agg(F.max(spec.key).alias("m"))).first())
+            start = int(stats["m"] or 0)
+            n_new = int(stats["n"])
+            numbered = assign_ids(cand, "_source_id", spec.key, start, self.rows_per_bucket,
+                                  n=n_new)
             staged = _write(numbered.select(*spec.columns, *helper), f"{d}/staged")
             cand.unpersist()
 
@@ -320,10 +342,8 @@ class SiteMerge:
 
         report = {
             "table_name": spec.name,
-            "source_rows": src.count(),
-            "inserted": staged.count(),
+            "inserted": n_new if n_new is not None else staged.count(),
             "relinked": relinked,
-            "central_before": central.count(),
         }
         self.spark.createDataFrame([report]).write.mode("overwrite").parquet(f"{d}/report")
         return StepResult(spec, staged, inserted, relink, report)
@@ -460,6 +480,25 @@ class SiteMerge:
         return inserted, relink, relinked
 
     # -- final snapshot
+    def _null_locations(self) -> dict[str, int]:
+        """Central rows (before the backfill) with a NULL location, per table, in one job.
+
+        Relinking never touches locations, so this is the NULL count of the
+        input snapshot plus that of the inserted rows; only ``location_id`` is read.
+        """
+        parts = []
+        for spec in self.specs:
+            if not spec.location_backfill:
+                continue
+            for frame in (self.central(spec.name), self.result.steps[spec.name].inserted):
+                parts.append(frame.filter(F.col("location_id").isNull())
+                             .agg(F.count(F.lit(1)).alias("n"))
+                             .select(F.lit(spec.name).alias("t"), "n"))
+        out: dict[str, int] = {}
+        for r in reduce(DataFrame.unionByName, parts).collect():
+            out[r["t"]] = out.get(r["t"], 0) + int(r["n"])
+        return out
+
     def _finish(self) -> None:
         res = self.result
         facility = self.central("facility")
@@ -467,6 +506,8 @@ class SiteMerge:
         if self.default_location:
             default_id = lookup_location_id(facility, self.default_location)
         res.default_location_id = default_id
+        res.backfill = self._null_locations() if default_id is not None else {
+            s.name: 0 for s in self.specs if s.location_backfill}
         for spec in self.specs:
             step = res.steps[spec.name]
             base = self.central(spec.name)
@@ -482,14 +523,9 @@ class SiteMerge:
                      .alias(c)) if c in refs else base[c]
                     for c in base.columns])
             after = base.select(*spec.columns).unionByName(step.inserted.select(*spec.columns))
-            if spec.location_backfill:
-                if default_id is not None:
-                    res.backfill[spec.name] = after.filter(F.col("location_id").isNull()).count()
-                    after = after.withColumn(
-                        "location_id", F.coalesce(F.col("location_id"),
-                                                  F.lit(default_id).cast("long")))
-                else:
-                    res.backfill[spec.name] = 0
+            if spec.location_backfill and default_id is not None:
+                after = after.withColumn("location_id", F.coalesce(
+                    F.col("location_id"), F.lit(default_id).cast("long")))
             res.central_after[spec.name] = _write(after, f"{self.run_dir}/central/{spec.name}")
         res.complete = True
 
