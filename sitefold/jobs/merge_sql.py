@@ -281,6 +281,10 @@ def statements() -> dict[str, str]:
         "relink_obs_pointers": _with(
             "SELECT obs_id, obs_group_id, previous_version FROM b_relink"),
         "merge_site": _with(report),
+        "remap_guarded": _with(
+            "SELECT o.order_id AS source_id, x.target_id AS orderer_target FROM so o "
+            "JOIN (SELECT DISTINCT provider_id FROM spr) p ON o.orderer = p.provider_id "
+            "LEFT JOIN xw_provider x ON o.orderer = x.source_id"),
         "crosswalk_by_uuid": _with(uuid_xw),
         "report_users": _with(
             "SELECT CAST((SELECT count(*) FROM su) AS BIGINT) AS source_users, "
