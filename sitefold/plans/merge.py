@@ -23,6 +23,7 @@ locations backfilled.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -64,6 +65,9 @@ from sitefold.sources.tables import StackedTables
 
 DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, 2, 0, 0)
 
+# Snapshot tables written at once at the end of a run.
+SNAPSHOT_WRITERS = 4
+
 REPORT_SCHEMA = StructType([
     StructField("table_name", StringType()),
     StructField("source_rows", LongType()),
@@ -221,10 +225,17 @@ class SiteMerge:
 
     # -- inputs
     def source(self, table: str) -> DataFrame:
+        """Site rows of ``table``, one per key; kept for the run, since every step
+        reads them several times (candidates, crosswalk, relinks, counts)."""
         if table not in self._site_cache:
-            self._site_cache[table] = self.site_table(table)
+            self._site_cache[table] = self.site_table(table).persist(StorageLevel.MEMORY_AND_DISK)
         return self._site_cache[table]
 
+    def release(self) -> None:
+        for df in self._site_cache.values():
+            df.unpersist()
+        self._site_cache.clear()
+
     def central(self, table: str) -> DataFrame:
         return self.result.central_before.tables[table]
 
@@ -281,9 +292,32 @@ class SiteMerge:
                 self.spark, self._xw_dir(spec.crosswalk), self.site, schema).drop("site")
 
     # -- one table
+    def _central_index(self, spec: TableSpec) -> DataFrame:
+        """The central columns a step looks up (key, uuid, owner and pointer columns).
+
+        Kept for the step: the skip test, re-keying, the id maximum, the
+        crosswalk and the relinks all read it, and it is far narrower than the
+        table.
+        """
+        central = self.central(spec.name)
+        wanted = [spec.key, "uuid", spec.owner, *spec.content_columns, *spec.self_refs,
+                  *(spec.stamp_origin or ()), *(("person_id", "system_id")
+                                                 if spec.name == "user_account" else ())]
+        cols = []
+        for c in wanted:
+            if c and c in central.columns and c not in cols:
+                cols.append(c)
+        return central.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+
     def _merge_table(self, spec: TableSpec) -> StepResult:
         src = self.source(spec.name)
-        central = self.central(spec.name)
+        central = self._central_index(spec)
+        try:
+            return self._merge_with(spec, src, central)
+        finally:
+            central.unpersist()
+
+    def _merge_with(self, spec: TableSpec, src: DataFrame, central: DataFrame) -> StepResult:
         cand = src.withColumn("_source_id", F.col(spec.key))
         for c in spec.self_refs:
             cand = cand.withColumn(f"_src_{c}", F.col(c))
@@ -508,6 +542,7 @@ class SiteMerge:
         res.default_location_id = default_id
         res.backfill = self._null_locations() if default_id is not None else {
             s.name: 0 for s in self.specs if s.location_backfill}
+        frames = {}
         for spec in self.specs:
             step = res.steps[spec.name]
             base = self.central(spec.name)
@@ -526,7 +561,13 @@ class SiteMerge:
             if spec.location_backfill and default_id is not None:
                 after = after.withColumn("location_id", F.coalesce(
                     F.col("location_id"), F.lit(default_id).cast("long")))
-            res.central_after[spec.name] = _write(after, f"{self.run_dir}/central/{spec.name}")
+            frames[spec.name] = after
+        # The table writes are independent jobs; submitting a few at once keeps
+        # the executors busy while small tables finish.
+        with ThreadPoolExecutor(max_workers=SNAPSHOT_WRITERS) as pool:
+            written = pool.map(lambda kv: (kv[0], _write(kv[1], f"{self.run_dir}/central/{kv[0]}")),
+                               frames.items())
+            res.central_after = dict(written)
         res.complete = True
 
 
