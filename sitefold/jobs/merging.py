@@ -204,11 +204,12 @@ def merge_accounting(spark: SparkSession, data_dir: str, site: str = DEFAULT_SIT
     """Every site row of each merged table: inserted, already present, or excluded."""
     res = run_merge(spark, data_dir, site)
     before = res.central_before.tables
+    counts = res.table_counts()
     rows = []
     for spec in CLINICAL:
-        src = res.steps[spec.name]
         present = _present_count(res, spec.name, before)
-        rows.append((spec.name, src.report["source_rows"], src.report["inserted"], present))
+        rows.append((spec.name, counts[spec.name][0], res.steps[spec.name].report["inserted"],
+                     present))
     out = spark.createDataFrame(rows, "table_name string, source_rows bigint, inserted bigint, "
                                       "present bigint")
     return out.withColumn("excluded", F.col("source_rows") - F.col("inserted") - F.col("present"))

@@ -77,6 +77,22 @@ REPORT_SCHEMA = StructType([
 ])
 
 
+_UUID_XW = "source_id bigint, target_id bigint, source_uuid string, merge_status string"
+
+# Stored layout of each crosswalk (the partition column ``site`` comes last).
+CROSSWALK_SCHEMAS = {
+    "person": "source_id bigint, target_id bigint, source_uuid string",
+    "patient": "source_id bigint, target_id bigint, merge_status string",
+    "user_tracking": ("system_id string, username string, source_user_id bigint, "
+                      "new_user_id bigint, merge_timestamp timestamp_ntz, source_id bigint, "
+                      "target_id bigint"),
+}
+
+
+def crosswalk_schema(name: str) -> StructType:
+    return StructType.fromDDL(CROSSWALK_SCHEMAS.get(name, _UUID_XW) + ", site string")
+
+
 class MergeStopped(Exception):
     """Raised when a run is told to stop after a table (used to exercise resumption)."""
 
@@ -196,12 +212,6 @@ def read_site_partition(spark: SparkSession, path: str, site: str,
     return reader.parquet(path).filter(F.col("site") == F.lit(site))
 
 
-def _partitioned_schema(schema: StructType) -> StructType:
-    """Schema of a store partitioned by ``site``: the partition column comes last."""
-    return StructType([f for f in schema.fields if f.name != "site"]
-                      + [StructField("site", StringType())])
-
-
 # ---------------------------------------------------------------- the engine
 
 class SiteMerge:
@@ -286,10 +296,11 @@ class SiteMerge:
         self._load_crosswalk(spec)
         return StepResult(spec, staged, inserted, relink, rep)
 
-    def _load_crosswalk(self, spec: TableSpec, schema: StructType | None = None) -> None:
+    def _load_crosswalk(self, spec: TableSpec) -> None:
         if spec.crosswalk:
             self.result.crosswalks[spec.crosswalk] = read_site_partition(
-                self.spark, self._xw_dir(spec.crosswalk), self.site, schema).drop("site")
+                self.spark, self._xw_dir(spec.crosswalk), self.site,
+                crosswalk_schema(spec.crosswalk)).drop("site")
 
     # -- one table
     def _central_index(self, spec: TableSpec) -> DataFrame:
@@ -457,7 +468,7 @@ class SiteMerge:
                   .select(F.lit(site).alias("site"), "source_id", "target_id", "source_uuid",
                           F.lit(spec.crosswalk_status).alias("merge_status")))
         write_site_partition(xw, self._xw_dir(spec.crosswalk))
-        self._load_crosswalk(spec, schema=_partitioned_schema(xw.schema))
+        self._load_crosswalk(spec)
 
     def _tracking(self, src: DataFrame, central: DataFrame, staged: DataFrame) -> DataFrame:
         accounts = exclude_values(keep_live(src, "retired"), "system_id", ("admin", "daemon"))
