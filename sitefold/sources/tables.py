@@ -108,7 +108,9 @@ def schema_of(table: str) -> StructType:
 
 
 def columns_of(table: str, without_db: bool = True) -> list[str]:
-    return [f.name for f in schema_of(table).fields if not (without_db and f.name == "db")]
+    """Declared column names, in order (no session needed: the DDL is flat)."""
+    names = [part.strip().split(" ")[0] for part in SCHEMAS[table].split(",")]
+    return [n for n in names if not (without_db and n == "db")]
 
 
 def table_path(data_dir: str, table: str) -> str:
