@@ -1,0 +1,6 @@
+"""Structured Streaming variants: observations merged as they arrive, visit checks kept current."""
+
+from sitefold.streaming.obs_merge import ObsMergeStream
+from sitefold.streaming.visit_check import run_visit_check, start_visit_counts, visit_mismatches
+
+__all__ = ["ObsMergeStream", "run_visit_check", "start_visit_counts", "visit_mismatches"]
