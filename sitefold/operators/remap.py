@@ -113,6 +113,12 @@ def new_rows(df: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(t, cond, "left_anti")
 
 
+def extend_parent(rows: DataFrame, key: str, xw: DataFrame, target: DataFrame) -> DataFrame:
+    """Merge a one-to-one subtype: its key becomes the parent's new id, and keys
+    the target already holds are skipped."""
+    return new_rows(remap_required(rows, key, xw), target, [key])
+
+
 def flag_present(df: DataFrame, target_values: DataFrame, column: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: ``column`` equals some value of ``target_values`` (one column)."""
     vals = (target_values.select(F.col(target_values.columns[0]).alias(f"_v_{flag}"))
