@@ -10,6 +10,7 @@ side only when its measured size is under the broadcast threshold.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,6 +114,21 @@ def new_rows(df: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(t, cond, "left_anti")
 
 
+def first_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """Keep, per unique key, the row with the lowest ``order_col``; NULL keys never collide.
+
+    An aggregation finds the first row of each key (map-side combined), so a key
+    held by very many rows costs no more than one partial row per partition.
+    """
+    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    firsts = (df.filter(not_null).groupBy(*[F.col(k).alias(f"_f_{k}") for k in keys])
+              .agg(F.min(order_col).alias("_f_first")))
+    cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_f_{k}") for k in keys])
+    keyed = df.filter(not_null).join(firsts, cond & (F.col(order_col) == F.col("_f_first")),
+                                     "left_semi")
+    return keyed.unionByName(df.filter(~not_null))
+
+
 def extend_parent(rows: DataFrame, key: str, xw: DataFrame, target: DataFrame) -> DataFrame:
     """Merge a one-to-one subtype: its key becomes the parent's new id, and keys
     the target already holds are skipped."""

@@ -41,6 +41,7 @@ from sitefold.operators.remap import (
     crosswalk_by_uuid,
     exclude_values,
     fill_default,
+    first_per_key,
     flag_present,
     keep_live,
     new_rows,
@@ -53,8 +54,10 @@ from sitefold.plans.specs import (
     CLINICAL,
     DEFAULT_LOCATION_NAME,
     GUARDED,
+    NATURAL,
     OPTIONAL,
     REQUIRED,
+    SKIP_COLUMNS,
     SKIP_KEY,
     SKIP_ORIGIN,
     SKIP_OWNER_UUID,
@@ -249,6 +252,12 @@ class SiteMerge:
     def central(self, table: str) -> DataFrame:
         return self.result.central_before.tables[table]
 
+    def columns(self, spec: TableSpec) -> tuple[str, ...]:
+        """Output columns of a table: the spec's, or the site table's own."""
+        if spec.columns is not None:
+            return spec.columns
+        return tuple(c for c in self.source(spec.name).columns if c != "db")
+
     def xw(self, name: str) -> DataFrame:
         """Crosswalk ``(source_id, target_id)`` of an earlier step."""
         return self.result.crosswalks[name].select("source_id", "target_id")
@@ -291,7 +300,7 @@ class SiteMerge:
         rep = report.first().asDict()
         staged = self.spark.read.parquet(f"{d}/staged")
         inserted = (self.spark.read.parquet(f"{d}/inserted") if spec.self_refs
-                    else staged.select(*spec.columns))
+                    else staged.select(*self.columns(spec)))
         relink = self.spark.read.parquet(f"{d}/relink") if spec.self_refs else None
         self._load_crosswalk(spec)
         return StepResult(spec, staged, inserted, relink, rep)
@@ -312,6 +321,7 @@ class SiteMerge:
         """
         central = self.central(spec.name)
         wanted = [spec.key, "uuid", spec.owner, *spec.content_columns, *spec.self_refs,
+                  *spec.skip_columns,
                   *(spec.stamp_origin or ()), *(("person_id", "system_id")
                                                  if spec.name == "user_account" else ())]
         cols = []
@@ -329,7 +339,9 @@ class SiteMerge:
             central.unpersist()
 
     def _merge_with(self, spec: TableSpec, src: DataFrame, central: DataFrame) -> StepResult:
-        cand = src.withColumn("_source_id", F.col(spec.key))
+        columns = self.columns(spec)
+        cand = src.withColumn("_source_id", F.col(spec.key) if spec.key else F.lit(None)
+                              .cast("long"))
         for c in spec.self_refs:
             cand = cand.withColumn(f"_src_{c}", F.col(c))
         if spec.live_flag:
@@ -337,7 +349,7 @@ class SiteMerge:
         for column, values in spec.exclude:
             cand = exclude_values(cand, column, values)
         for fk in spec.foreign_keys:
-            xw = self.xw(fk.crosswalk)
+            xw = self.xw(fk.crosswalk) if fk.mode != NATURAL else None
             if fk.mode == REQUIRED:
                 cand = remap_required(cand, fk.column, xw)
             elif fk.mode == OPTIONAL:
@@ -345,7 +357,12 @@ class SiteMerge:
             elif fk.mode == GUARDED:
                 parent = self.source(fk.parent_table).select(fk.parent_key)
                 cand = remap_guarded(cand, fk.column, parent, xw)
+            elif fk.mode == NATURAL:
+                cand = remap_required(cand, fk.column, self._natural_xw(fk))
         cand = self._skip_present(spec, cand, central)
+        if spec.first_per:
+            cand = (first_per_key(cand, list(spec.first_per), "_source_id") if spec.key
+                    else cand.dropDuplicates(list(spec.first_per)))
         if spec.rekey_uuid:
             cand = self._rekey(spec, cand, central)
         for column, value in spec.defaults:
@@ -362,8 +379,8 @@ class SiteMerge:
             helper.append("_rekeyed")
         d = self._step_dir(spec.name)
         n_new = None
-        if spec.key_from:
-            staged_df = cand.select(*spec.columns, *helper)
+        if not spec.allocate:
+            staged_df = cand.select(*columns, *helper)
             staged = _write(staged_df, f"{d}/staged")
         else:
             cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
@@ -374,14 +391,14 @@ class SiteMerge:
             n_new = int(stats["n"])
             numbered = assign_ids(cand, "_source_id", spec.key, start, self.rows_per_bucket,
                                   n=n_new)
-            staged = _write(numbered.select(*spec.columns, *helper), f"{d}/staged")
+            staged = _write(numbered.select(*columns, *helper), f"{d}/staged")
             cand.unpersist()
 
         self._build_crosswalk(spec, src, central, staged)
 
         relink = None
         relinked = 0
-        inserted = staged.select(*spec.columns)
+        inserted = staged.select(*columns)
         if spec.self_refs:
             inserted, relink, relinked = self._relink(spec, src, central, staged, d)
 
@@ -398,6 +415,8 @@ class SiteMerge:
             return new_rows(cand, central, ["uuid"])
         if spec.skip == SKIP_KEY:
             return new_rows(cand, central, [spec.key])
+        if spec.skip == SKIP_COLUMNS:
+            return new_rows(cand, central, list(spec.skip_columns))
         if spec.skip == SKIP_ORIGIN:
             id_col, site_col = spec.stamp_origin
             merged = (central.filter(F.col(site_col) == F.lit(self.site))
@@ -434,6 +453,13 @@ class SiteMerge:
                 .withColumn("uuid", F.when(rekey, F.col("_derived")).otherwise(F.col("uuid")))
                 .drop("_clash", "_dup", "_derived"))
 
+    def _natural_xw(self, fk) -> DataFrame:
+        """Crosswalk of a parent with no stored one: equal uuid, central rows after its merge."""
+        parent = self.source(fk.parent_table)
+        after = self.result.central(fk.parent_table).select(fk.parent_key, "uuid")
+        return crosswalk_by_uuid(parent, fk.parent_key, after, fk.parent_key).select(
+            "source_id", "target_id")
+
     def _creator_from_tracking(self, cand: DataFrame) -> DataFrame:
         tracking = (self.result.crosswalks["user_tracking"]
                     .groupBy("source_user_id").agg(F.min("new_user_id").alias("_new_creator")))
@@ -502,7 +528,8 @@ class SiteMerge:
                  .join(xw, F.col(spec.key) == F.col("source_id"))
                  .select(F.col("target_id").alias("_target"), *refs))
         for c in refs:
-            patch = remap_optional(patch.withColumn(f"_set_{c}", F.col(c).isNotNull()), c, xw)
+            is_set = any_set if spec.relink_together else F.col(c).isNotNull()
+            patch = remap_optional(patch.withColumn(f"_set_{c}", is_set), c, xw)
         patch = _write(patch, f"{d}/patch")
 
         def relinked_value(old: DataFrame, c: str):
@@ -512,7 +539,7 @@ class SiteMerge:
         inserted = _write(joined.select(*[
             F.when(F.coalesce(patch[f"_set_{c}"], F.lit(False)), patch[c])
             .otherwise(staged[c]).alias(c) if c in refs else staged[c]
-            for c in spec.columns]), f"{d}/inserted")
+            for c in self.columns(spec)]), f"{d}/inserted")
 
         old = central.select(spec.key, *refs)
         changed = reduce(lambda a, b: a | b,
@@ -568,7 +595,8 @@ class SiteMerge:
                     (F.when(F.col("_hit").isNotNull(), F.col(f"_new_{c}")).otherwise(base[c])
                      .alias(c)) if c in refs else base[c]
                     for c in base.columns])
-            after = base.select(*spec.columns).unionByName(step.inserted.select(*spec.columns))
+            cols = self.columns(spec)
+            after = base.select(*cols).unionByName(step.inserted.select(*cols))
             if spec.location_backfill and default_id is not None:
                 after = after.withColumn("location_id", F.coalesce(
                     F.col("location_id"), F.lit(default_id).cast("long")))

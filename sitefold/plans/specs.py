@@ -13,12 +13,14 @@ from dataclasses import dataclass, field
 REQUIRED = "required"   # NULL or unmapped key drops the row
 OPTIONAL = "optional"   # unmapped key becomes NULL, row stays
 GUARDED = "guarded"     # drop if the parent is absent at the site, NULL if not merged
+NATURAL = "natural"     # no stored crosswalk: site id -> parent uuid -> central id (required)
 
 # How rows already central are recognised (and skipped).
 SKIP_UUID = "uuid"              # a central row has the same uuid
 SKIP_ORIGIN = "origin"          # a central row carries this site and source id
 SKIP_OWNER_UUID = "owner_uuid"  # the mapped owner already has the uuid or its derived uuid
 SKIP_KEY = "key"                # the remapped key already exists centrally
+SKIP_COLUMNS = "columns"        # the remapped composite key already exists centrally
 
 
 @dataclass(frozen=True)
@@ -33,8 +35,8 @@ class ForeignKey:
 @dataclass(frozen=True)
 class TableSpec:
     name: str
-    key: str
-    columns: tuple[str, ...]               # central columns, in output order
+    key: str | None
+    columns: tuple[str, ...] | None        # central columns in output order (None: the site's)
     live_flag: str | None = None           # 'voided' / 'retired': keep rows where it is 0
     exclude: tuple[tuple[str, tuple[str, ...]], ...] = ()  # (column, normalised values)
     foreign_keys: tuple[ForeignKey, ...] = ()
@@ -51,6 +53,10 @@ class TableSpec:
     crosswalk: str | None = None           # name of the crosswalk this table produces
     crosswalk_status: str | None = None
     location_backfill: bool = False
+    allocate: bool = True                  # give new rows ids above the central maximum
+    skip_columns: tuple[str, ...] = ()     # composite key for SKIP_COLUMNS
+    first_per: tuple[str, ...] = ()        # unique key kept once within the batch (first wins)
+    relink_together: bool = False          # when one pointer is set, rewrite them all
     extra: dict = field(default_factory=dict, hash=False, compare=False)
 
 
@@ -87,7 +93,7 @@ PATIENT = TableSpec(
     name="patient", key="patient_id",
     columns=("patient_id", "allergy_status") + _AUDIT + _VOID,
     live_flag="voided", foreign_keys=(ForeignKey("patient_id", "person"),),
-    skip=SKIP_KEY, key_from="patient_id", creator_from_tracking=True,
+    skip=SKIP_KEY, key_from="patient_id", allocate=False, creator_from_tracking=True,
     crosswalk="patient")
 
 PATIENT_PROGRAM = TableSpec(
@@ -166,5 +172,100 @@ CLINICAL: tuple[TableSpec, ...] = (
 
 SPECS: dict[str, TableSpec] = {s.name: s for s in CLINICAL}
 
+# Tables the bundled extracts do not carry. Their columns are taken from the
+# site table as it is; the specs state only keys, foreign keys and rules.
+USER_ROLE = TableSpec(
+    name="user_role", key=None, columns=("user_id", "role"),
+    foreign_keys=(ForeignKey("user_id", "user_tracking"),),
+    skip=SKIP_COLUMNS, skip_columns=("user_id", "role"), first_per=("user_id", "role"),
+    allocate=False)
+
+PROVIDER_ATTRIBUTE = TableSpec(
+    name="provider_attribute", key="provider_attribute_id", columns=None,
+    live_flag="voided", foreign_keys=(ForeignKey("provider_id", "provider"),),
+    first_per=("uuid",), defaults=_CREATOR_1)
+
+PATIENT_IDENTIFIER = TableSpec(
+    name="patient_identifier", key="patient_identifier_id", columns=None,
+    foreign_keys=(ForeignKey("patient_id", "patient"),
+                  ForeignKey("patient_program_id", "patient_program", OPTIONAL)),
+    defaults=_CREATOR_1, crosswalk="patient_identifier", crosswalk_status="merged_by_uuid",
+    location_backfill=False)
+
+PATIENT_APPOINTMENT = TableSpec(
+    name="patient_appointment", key="patient_appointment_id", columns=None,
+    foreign_keys=(ForeignKey("patient_id", "patient"),
+                  ForeignKey("provider_id", "provider", OPTIONAL)),
+    blank=("date_honored",), self_refs=("related_appointment_id",),
+    defaults=_CREATOR_1, crosswalk="patient_appointment", crosswalk_status="migrated_by_uuid")
+
+APPOINTMENT_PROVIDER = TableSpec(
+    name="patient_appointment_provider", key="patient_appointment_provider_id", columns=None,
+    foreign_keys=(ForeignKey("patient_appointment_id", "patient_appointment"),
+                  ForeignKey("provider_id", "provider", GUARDED, "provider", "provider_id")),
+    defaults=_CREATOR_1)
+
+APPOINTMENT_AUDIT = TableSpec(
+    name="patient_appointment_audit", key="patient_appointment_audit_id", columns=None,
+    foreign_keys=(ForeignKey("appointment_id", "patient_appointment"),), defaults=_CREATOR_1)
+
+VISIT_ATTRIBUTE = TableSpec(
+    name="visit_attribute", key="visit_attribute_id", columns=None,
+    foreign_keys=(ForeignKey("visit_id", "visit"),), defaults=_CREATOR_1)
+
+ENCOUNTER_PROVIDER = TableSpec(
+    name="encounter_provider", key="encounter_provider_id", columns=None,
+    foreign_keys=(ForeignKey("encounter_id", "encounter"),
+                  ForeignKey("provider_id", "provider", GUARDED, "provider", "provider_id")),
+    defaults=_CREATOR_1)
+
+DRUG_ORDER = TableSpec(
+    name="drug_order", key="order_id", columns=None,
+    foreign_keys=(ForeignKey("order_id", "care_order"),),
+    skip=SKIP_KEY, key_from="order_id", allocate=False)
+
+ORDER_GROUP = TableSpec(
+    name="order_group", key="order_group_id", columns=None,
+    foreign_keys=(ForeignKey("patient_id", "patient"), ForeignKey("encounter_id", "encounter")),
+    self_refs=("parent_order_group", "previous_order_group"), relink_together=True,
+    defaults=_CREATOR_1, crosswalk="order_group", crosswalk_status="MIGRATED")
+
+RELATIONSHIP = TableSpec(
+    name="relationship", key="relationship_id", columns=None,
+    foreign_keys=(ForeignKey("person_a", "patient"), ForeignKey("person_b", "patient")),
+    defaults=_CREATOR_1, crosswalk="relationship", crosswalk_status="migrated_by_uuid")
+
+PATIENT_CONTACT = TableSpec(
+    name="patient_contact", key="id", columns=None,
+    foreign_keys=(ForeignKey("patient_related_to", "patient"),
+                  ForeignKey("patient_id", "patient", OPTIONAL),
+                  ForeignKey("obs_group_id", "obs", OPTIONAL)),
+    crosswalk="patient_contact", crosswalk_status="migrated_by_uuid")
+
+CLIENT_TRACE = TableSpec(
+    name="client_trace", key="id", columns=None,
+    foreign_keys=(ForeignKey("client_id", "patient_contact"),))
+
+RISK_SCORE = TableSpec(
+    name="patient_risk_score", key="id", columns=None,
+    foreign_keys=(ForeignKey("patient_id", "patient"),),
+    skip=SKIP_COLUMNS, skip_columns=("source_system_uuid", "patient_id"), defaults=_CREATOR_1)
+
+LAB_MANIFEST = TableSpec(name="lab_manifest", key="id", columns=None, defaults=_CREATOR_1)
+
+LAB_MANIFEST_ORDER = TableSpec(
+    name="lab_manifest_order", key="id", columns=None,
+    foreign_keys=(ForeignKey("manifest_id", "lab_manifest", NATURAL, "lab_manifest", "id"),
+                  ForeignKey("order_id", "care_order", GUARDED, "care_order", "order_id")))
+
+# Every table, parents first: the carried eleven plus the rest of the schema.
+EXTENDED: tuple[TableSpec, ...] = (
+    PERSON, USER_ACCOUNT, USER_ROLE, PROVIDER, PROVIDER_ATTRIBUTE, PATIENT, PATIENT_PROGRAM,
+    PATIENT_IDENTIFIER, PATIENT_APPOINTMENT, APPOINTMENT_PROVIDER, APPOINTMENT_AUDIT,
+    PERSON_NAME, PERSON_ADDRESS, VISIT, VISIT_ATTRIBUTE, ENCOUNTER, ENCOUNTER_PROVIDER,
+    CARE_ORDER, DRUG_ORDER, ORDER_GROUP, OBS, RELATIONSHIP, PATIENT_CONTACT, CLIENT_TRACE,
+    RISK_SCORE, LAB_MANIFEST, LAB_MANIFEST_ORDER,
+)
+
 # Name of the clinic that NULL locations are backfilled with.
 DEFAULT_LOCATION_NAME = "Riverbend Sub-County Clinic"

@@ -129,8 +129,11 @@ class StackedTables:
         return self.spark.read.parquet(table_path(self.data_dir, table))
 
     def all_rows(self, table: str) -> DataFrame:
-        """One row per (db, key) of every database."""
+        """One row per (db, key) of every database (exact repeats once for tables
+        without a declared key)."""
         df = self.raw(table)
+        if table not in KEYS:
+            return df.distinct()
         if table == "facility":
             return df.dropDuplicates([KEYS[table]])
         return df.dropDuplicates(["db", KEYS[table]])
@@ -142,7 +145,7 @@ class StackedTables:
         layout reads only that database's files.
         """
         df = self.raw(table).filter(F.col("db") == F.lit(db)).drop("db")
-        return df.dropDuplicates([KEYS[table]])
+        return df.dropDuplicates([KEYS[table]]) if table in KEYS else df.distinct()
 
     def site(self, table: str, site: str) -> DataFrame:
         return self.db_rows(table, site)
@@ -155,7 +158,7 @@ class StackedTables:
     def site_rows(self, table: str) -> DataFrame:
         """One row per (db, key) of every site database (central excluded)."""
         df = self.raw(table).filter(F.col("db") != F.lit(CENTRAL))
-        return df.dropDuplicates(["db", KEYS[table]])
+        return df.dropDuplicates(["db", KEYS[table]]) if table in KEYS else df.distinct()
 
     def sites(self, tables: Iterable[str] = ("person",)) -> DataFrame:
         """Distinct site codes found in the given tables, one column ``site``."""
