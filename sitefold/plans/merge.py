@@ -23,6 +23,7 @@ locations backfilled.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from collections.abc import Callable, Sequence
@@ -70,6 +71,8 @@ DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, 2, 0, 0)
 
 # Snapshot tables written at once at the end of a run.
 SNAPSHOT_WRITERS = 4
+# Independent table merges run at once.
+STEP_WORKERS = 4
 
 REPORT_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -234,15 +237,18 @@ class SiteMerge:
         self.default_location = default_location
         self.rows_per_bucket = rows_per_bucket
         self._site_cache: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
         self.result = MergeResult(spark, site, self.run_dir, run_ts, central, self.source)
 
     # -- inputs
     def source(self, table: str) -> DataFrame:
         """Site rows of ``table``, one per key; kept for the run, since every step
         reads them several times (candidates, crosswalk, relinks, counts)."""
-        if table not in self._site_cache:
-            self._site_cache[table] = self.site_table(table).persist(StorageLevel.MEMORY_AND_DISK)
-        return self._site_cache[table]
+        with self._lock:
+            if table not in self._site_cache:
+                self._site_cache[table] = (self.site_table(table)
+                                           .persist(StorageLevel.MEMORY_AND_DISK))
+            return self._site_cache[table]
 
     def release(self) -> None:
         for df in self._site_cache.values():
@@ -269,26 +275,69 @@ class SiteMerge:
         return f"{self.run_dir}/crosswalks/{name}"
 
     # -- driver
+    def dependencies(self, spec: TableSpec) -> set[str]:
+        """Tables whose merge ``spec`` needs first (their crosswalks or merged rows)."""
+        producer = {s.crosswalk: s.name for s in self.specs if s.crosswalk}
+        deps = set()
+        for fk in spec.foreign_keys:
+            if fk.mode == NATURAL:
+                deps.add(fk.parent_table)
+            elif fk.crosswalk in producer:
+                deps.add(producer[fk.crosswalk])
+        if spec.creator_from_tracking:
+            deps.add(producer["user_tracking"])
+        deps.discard(spec.name)
+        return deps
+
+    def ancestors(self, table: str) -> set[str]:
+        by_name = {s.name: s for s in self.specs}
+        todo, seen = [table], {table}
+        while todo:
+            for dep in self.dependencies(by_name[todo.pop()]):
+                if dep not in seen:
+                    seen.add(dep)
+                    todo.append(dep)
+        return seen
+
+    def _run_steps(self, wanted: set[str], stop_after: str | None = None) -> None:
+        """Merge the ``wanted`` tables, parents first.
+
+        Tables whose parents are done form a wave and are merged at the same
+        time: their steps are independent Spark jobs, so a wave keeps the
+        executors busy instead of running many small jobs one after another.
+        Ids and crosswalks do not depend on this order.
+        """
+        pending = [s for s in self.specs if s.name in wanted]
+        done: set[str] = set()
+
+        def one(spec: TableSpec) -> StepResult:
+            loaded = self._load_step(spec)
+            return loaded if loaded is not None else self._merge_table(spec)
+
+        while pending:
+            wave = [s for s in pending if self.dependencies(s) & wanted <= done]
+            if not wave:
+                raise ValueError("cyclic table dependencies: "
+                                 + ", ".join(s.name for s in pending))
+            with ThreadPoolExecutor(max_workers=min(len(wave), STEP_WORKERS)) as pool:
+                for spec, step in zip(wave, pool.map(one, wave)):
+                    self.result.steps[spec.name] = step
+            done.update(s.name for s in wave)
+            pending = [s for s in pending if s.name not in done]
+            if stop_after in done:
+                raise MergeStopped(stop_after)
+        # keep report order equal to the spec order
+        self.result.steps = {s.name: self.result.steps[s.name] for s in self.specs
+                             if s.name in self.result.steps}
+
     def run(self, stop_after: str | None = None) -> MergeResult:
-        for spec in self.specs:
-            done = self._load_step(spec)
-            if done is None:
-                done = self._merge_table(spec)
-            self.result.steps[spec.name] = done
-            if stop_after == spec.name:
-                raise MergeStopped(spec.name)
+        self._run_steps({s.name for s in self.specs}, stop_after)
         self._finish()
         return self.result
 
     def run_until(self, table: str) -> MergeResult:
-        """Merge the tables up to and including ``table`` (no final snapshot)."""
-        for spec in self.specs:
-            done = self._load_step(spec)
-            if done is None:
-                done = self._merge_table(spec)
-            self.result.steps[spec.name] = done
-            if spec.name == table:
-                break
+        """Merge ``table`` and the tables it depends on (no final snapshot)."""
+        self._run_steps(self.ancestors(table))
         return self.result
 
     # -- resumption

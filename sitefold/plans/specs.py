@@ -267,5 +267,7 @@ EXTENDED: tuple[TableSpec, ...] = (
     RISK_SCORE, LAB_MANIFEST, LAB_MANIFEST_ORDER,
 )
 
+SPECS_EXTENDED: dict[str, TableSpec] = {s.name: s for s in EXTENDED}
+
 # Name of the clinic that NULL locations are backfilled with.
 DEFAULT_LOCATION_NAME = "Riverbend Sub-County Clinic"

@@ -13,7 +13,7 @@ repeats but shuffles on two narrow columns instead of whole rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,14 +118,23 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 class StackedTables:
-    """Reader of the stacked tables in one folder (one parquet dataset per table)."""
+    """Reader of the stacked tables in one folder (one parquet dataset per table).
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``derived`` maps table names to functions building that table from the
+    others (for tables an extract does not carry); every other table is read
+    from ``data_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str,
+                 derived: dict[str, Callable[[], DataFrame]] | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self.derived = dict(derived or {})
 
     def raw(self, table: str) -> DataFrame:
         """All rows as stored, repeats included."""
+        if table in self.derived:
+            return self.derived[table]()
         return self.spark.read.parquet(table_path(self.data_dir, table))
 
     def all_rows(self, table: str) -> DataFrame:
