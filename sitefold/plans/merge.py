@@ -65,7 +65,7 @@ from sitefold.plans.specs import (
     SKIP_UUID,
     TableSpec,
 )
-from sitefold.sources.tables import StackedTables
+from sitefold.sources.tables import CENTRAL, StackedTables
 
 DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, 2, 0, 0)
 
@@ -105,15 +105,27 @@ class MergeStopped(Exception):
 
 @dataclass
 class CentralInput:
-    """A central snapshot: one DataFrame per table (without ``db``) plus the facility list."""
+    """A central snapshot: one DataFrame per table (without ``db``) plus the facility list.
+
+    ``tables`` hold one row per key. ``lookups`` may hold the same rows as
+    stored, exact repeats included: key and uuid lookups (skip tests,
+    crosswalks, maxima) do not care about repeats, so they read those and
+    spare the de-duplicating shuffle of a large central table.
+    """
 
     tables: dict[str, DataFrame]
+    lookups: dict[str, DataFrame] = field(default_factory=dict)
+
+    def lookup(self, table: str) -> DataFrame:
+        return self.lookups.get(table, self.tables[table])
 
     @classmethod
     def from_stacked(cls, stacked: StackedTables, specs: Sequence[TableSpec] = CLINICAL):
         tables = {s.name: stacked.central(s.name) for s in specs}
         tables["facility"] = stacked.central("facility")
-        return cls(tables)
+        lookups = {s.name: stacked.raw(s.name).filter(F.col("db") == F.lit(CENTRAL)).drop("db")
+                   for s in specs}
+        return cls(tables, lookups)
 
     @classmethod
     def from_snapshot(cls, spark: SparkSession, path: str, facility: DataFrame,
@@ -368,7 +380,7 @@ class SiteMerge:
         crosswalk and the relinks all read it, and it is far narrower than the
         table.
         """
-        central = self.central(spec.name)
+        central = self.result.central_before.lookup(spec.name)
         wanted = [spec.key, "uuid", spec.owner, *spec.content_columns, *spec.self_refs,
                   *spec.skip_columns,
                   *(spec.stamp_origin or ()), *(("person_id", "system_id")
@@ -595,7 +607,8 @@ class SiteMerge:
                          [~relinked_value(old, c).eqNullSafe(old[c]) for c in refs])
         relink = (old.join(patch, old[spec.key] == patch["_target"], "inner")
                   .select(old[spec.key], *[relinked_value(old, c).alias(c) for c in refs],
-                          changed.alias("_changed")))
+                          changed.alias("_changed"))
+                  .dropDuplicates([spec.key]))
         relink = _write(relink, f"{d}/relink")
         relinked = relink.filter(F.col("_changed")).count()
         return inserted, relink, relinked
