@@ -647,7 +647,9 @@ class SiteMerge:
             step = res.steps[spec.name]
             base = self.central(spec.name)
             if step.relink is not None:
-                patch = step.relink.drop("_changed")
+                # Only rows whose pointers change need rewriting; a re-merge
+                # changes none, so the patch joined to the table stays small.
+                patch = step.relink.filter(F.col("_changed")).drop("_changed")
                 refs = spec.self_refs
                 renamed = patch.select(F.col(spec.key).alias("_k"),
                                        *[F.col(c).alias(f"_new_{c}") for c in refs],
