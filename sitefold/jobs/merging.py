@@ -205,17 +205,19 @@ def merge_accounting(spark: SparkSession, data_dir: str, site: str = DEFAULT_SIT
     res = run_merge(spark, data_dir, site)
     before = res.central_before.tables
     counts = res.table_counts()
+    present_parts = [_present_rows(res, spec.name, before).agg(F.count(F.lit(1)).alias("n"))
+                     .select(F.lit(spec.name).alias("t"), "n") for spec in CLINICAL]
+    present = {r["t"]: int(r["n"]) for r in reduce(DataFrame.unionByName, present_parts).collect()}
     rows = []
     for spec in CLINICAL:
-        present = _present_count(res, spec.name, before)
         rows.append((spec.name, counts[spec.name][0], res.steps[spec.name].report["inserted"],
-                     present))
+                     present[spec.name]))
     out = spark.createDataFrame(rows, "table_name string, source_rows bigint, inserted bigint, "
                                       "present bigint")
     return out.withColumn("excluded", F.col("source_rows") - F.col("inserted") - F.col("present"))
 
 
-def _present_count(res: MergeResult, table: str, before: dict[str, DataFrame]) -> int:
+def _present_rows(res: MergeResult, table: str, before: dict[str, DataFrame]) -> DataFrame:
     """Site rows not inserted whose identity was central before the run."""
     spec = SPECS[table]
     stacked_src = res.site_rows(table)
@@ -226,12 +228,12 @@ def _present_count(res: MergeResult, table: str, before: dict[str, DataFrame]) -
     if table == "person":
         held = (central.filter(F.col("origin_site") == F.lit(res.site))
                 .select(F.col("person_id2").alias("_h")).distinct())
-        return not_inserted.join(held, F.col("person_id") == F.col("_h"), "left_semi").count()
+        return not_inserted.join(held, F.col("person_id") == F.col("_h"), "left_semi")
     if table == "patient":
         xw = res.crosswalks["person"].select("source_id", "target_id")
         mapped = not_inserted.join(xw, F.col("patient_id") == F.col("source_id"))
         held = central.select(F.col("patient_id").alias("_h")).distinct()
-        return mapped.join(held, F.col("target_id") == F.col("_h"), "left_semi").count()
+        return mapped.join(held, F.col("target_id") == F.col("_h"), "left_semi")
     if table in ("person_name", "person_address"):
         xw = res.crosswalks["person"].select("source_id", "target_id")
         mapped = (not_inserted.join(xw, F.col("person_id") == F.col("source_id"))
@@ -239,9 +241,9 @@ def _present_count(res: MergeResult, table: str, before: dict[str, DataFrame]) -
         held = central.select(F.col("person_id").alias("_o"), F.col("uuid").alias("_u")).distinct()
         cond = (F.col("target_id") == F.col("_o")) & (
             (F.col("uuid") == F.col("_u")) | (F.col("_derived") == F.col("_u")))
-        return mapped.join(held, cond, "left_semi").count()
+        return mapped.join(held, cond, "left_semi")
     held = central.select(F.col("uuid").alias("_h")).distinct()
-    return not_inserted.join(held, F.col("uuid") == F.col("_h"), "left_semi").count()
+    return not_inserted.join(held, F.col("uuid") == F.col("_h"), "left_semi")
 
 
 # ---------------------------------------------------------------- reports after a merge

@@ -40,6 +40,7 @@ from sitefold.operators.keys import ROWS_PER_BUCKET, assign_ids
 from sitefold.operators.remap import (
     blank,
     crosswalk_by_uuid,
+    ensure_column,
     exclude_values,
     fill_default,
     first_per_key,
@@ -121,9 +122,10 @@ class CentralInput:
 
     @classmethod
     def from_stacked(cls, stacked: StackedTables, specs: Sequence[TableSpec] = CLINICAL):
-        tables = {s.name: stacked.central(s.name) for s in specs}
+        tables = {s.name: _with_origin(s, stacked.central(s.name)) for s in specs}
         tables["facility"] = stacked.central("facility")
-        lookups = {s.name: stacked.raw(s.name).filter(F.col("db") == F.lit(CENTRAL)).drop("db")
+        lookups = {s.name: _with_origin(s, stacked.raw(s.name)
+                                        .filter(F.col("db") == F.lit(CENTRAL)).drop("db"))
                    for s in specs}
         return cls(tables, lookups)
 
@@ -135,6 +137,16 @@ class CentralInput:
         return cls(tables)
 
 
+def _with_origin(spec: TableSpec, df: DataFrame) -> DataFrame:
+    """A central table that has never received a merge may lack the origin
+    columns; add them (NULL) after the key, as the first merge would."""
+    if not spec.stamp_origin:
+        return df
+    id_col, site_col = spec.stamp_origin
+    df = ensure_column(df, id_col, "bigint", after=spec.key)
+    return ensure_column(df, site_col, "string", after=id_col)
+
+
 @dataclass
 class StepResult:
     spec: TableSpec
