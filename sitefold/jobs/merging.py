@@ -21,6 +21,7 @@ from sitefold.plans.merge import (
     MergeResult,
     MergeStopped,
     SiteMerge,
+    folded_central,
     lookup_location_id,
     merge_site as run_site_merge,
 )
@@ -159,19 +160,37 @@ def merge_site(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
 
 
 def merge_all_sites(spark: SparkSession, data_dir: str,
-                    run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Merge every site in code order, each starting from the previous result."""
+                    run_ts: dt.datetime = DEFAULT_RUN_TS, compact_every: int = 50) -> DataFrame:
+    """Merge every site in code order, each starting from the previous result.
+
+    Between sites the central database is the previous one plus the inserted
+    rows and pointer rewrites already written (``folded_central``); one final
+    snapshot is written after the last site, plus one every ``compact_every``
+    sites to keep plans short. Crosswalks of all sites share one store
+    partitioned by site.
+    """
     stacked = StackedTables(spark, data_dir)
     run_dir = new_run_dir(spark, "merge-all")
-    central = CentralInput.from_stacked(stacked)
-    facility = central.tables["facility"]
+    base = CentralInput.from_stacked(stacked)
+    central = base
+    pending: list[MergeResult] = []
     reports = []
-    for site in stacked.site_codes(KEYS.keys() - {"facility"}):
+    sites = stacked.site_codes(KEYS.keys() - {"facility"})
+    for i, site in enumerate(sites):
+        last = i == len(sites) - 1
+        compact = last or (i + 1) % compact_every == 0
         job = SiteMerge(spark, lambda t, s=site: stacked.site(t, s), central, site,
-                        f"{run_dir}/{site}", run_ts)
-        res = job.run()
+                        f"{run_dir}/{site}", run_ts, crosswalk_dir=f"{run_dir}/crosswalks")
+        res = job.run(snapshot=compact)
         reports.append(res.report().select(F.lit(site).alias("site"), "*"))
-        central = CentralInput.from_snapshot(spark, f"{run_dir}/{site}/central", facility)
+        if compact:
+            base = CentralInput.from_snapshot(spark, f"{run_dir}/{site}/central",
+                                              base.tables["facility"])
+            pending = []
+            central = base
+        else:
+            pending.append(res)
+            central = folded_central(base, pending)
     return reduce(DataFrame.unionByName, reports).orderBy("site")
 
 

@@ -252,7 +252,7 @@ class SiteMerge:
                  run_ts: dt.datetime = DEFAULT_RUN_TS,
                  specs: Sequence[TableSpec] = CLINICAL,
                  default_location: str | None = DEFAULT_LOCATION_NAME,
-                 rows_per_bucket: int = ROWS_PER_BUCKET):
+                 rows_per_bucket: int = ROWS_PER_BUCKET, crosswalk_dir: str | None = None):
         self.spark = spark
         self.site_table = site_table
         self.site = site
@@ -260,6 +260,7 @@ class SiteMerge:
         self.specs = tuple(specs)
         self.default_location = default_location
         self.rows_per_bucket = rows_per_bucket
+        self.crosswalk_dir = (crosswalk_dir or f"{self.run_dir}/crosswalks").rstrip("/")
         self._site_cache: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
         self.result = MergeResult(spark, site, self.run_dir, run_ts, central, self.source)
@@ -296,7 +297,7 @@ class SiteMerge:
         return f"{self.run_dir}/steps/{table}"
 
     def _xw_dir(self, name: str) -> str:
-        return f"{self.run_dir}/crosswalks/{name}"
+        return f"{self.crosswalk_dir}/{name}"
 
     # -- driver
     def dependencies(self, spec: TableSpec) -> set[str]:
@@ -354,9 +355,12 @@ class SiteMerge:
         self.result.steps = {s.name: self.result.steps[s.name] for s in self.specs
                              if s.name in self.result.steps}
 
-    def run(self, stop_after: str | None = None) -> MergeResult:
+    def run(self, stop_after: str | None = None, snapshot: bool = True) -> MergeResult:
+        """Merge every table; ``snapshot=False`` leaves out the final snapshot (a
+        fold over several sites writes one at the end, see ``folded_central``)."""
         self._run_steps({s.name for s in self.specs}, stop_after)
-        self._finish()
+        if snapshot:
+            self._finish()
         return self.result
 
     def run_until(self, table: str) -> MergeResult:
@@ -686,6 +690,43 @@ class SiteMerge:
         res.complete = True
 
 
+def folded_central(base: CentralInput, results: Sequence[MergeResult],
+                   specs: Sequence[TableSpec] = CLINICAL,
+                   default_location: str | None = DEFAULT_LOCATION_NAME) -> CentralInput:
+    """The central database after ``results`` (site merges in order) on top of ``base``,
+    without writing it.
+
+    Each table is the base rows plus every run's inserted rows (parquet folders
+    already written), with the runs' pointer rewrites applied (the latest run
+    wins for a row) and NULL locations filled. Folding sites this way writes
+    one snapshot at the end instead of rewriting the whole central database
+    after every site.
+    """
+    default_id = (lookup_location_id(base.tables["facility"], default_location)
+                  if default_location else None)
+    tables: dict[str, DataFrame] = {"facility": base.tables["facility"]}
+    for spec in specs:
+        cols = list(results[0].steps[spec.name].inserted.columns) if results else None
+        parts = [base.tables[spec.name]] + [r.steps[spec.name].inserted for r in results]
+        cols = cols or list(base.tables[spec.name].columns)
+        df = reduce(DataFrame.unionByName, [p.select(*cols) for p in parts])
+        if spec.self_refs and results:
+            refs = list(spec.self_refs)
+            patches = [r.steps[spec.name].relink.filter(F.col("_changed"))
+                       .select(F.col(spec.key).alias("_k"), *refs, F.lit(i).alias("_rank"))
+                       for i, r in enumerate(results)]
+            latest = (reduce(DataFrame.unionByName, patches).groupBy("_k")
+                      .agg(F.max_by(F.struct(*refs), "_rank").alias("_new")))
+            df = (df.join(latest, df[spec.key] == latest["_k"], "left")
+                  .select(*[F.when(F.col("_k").isNotNull(), F.col(f"_new.{c}"))
+                            .otherwise(df[c]).alias(c) if c in refs else df[c] for c in cols]))
+        if spec.location_backfill and default_id is not None:
+            df = df.withColumn("location_id", F.coalesce(F.col("location_id"),
+                                                         F.lit(default_id).cast("long")))
+        tables[spec.name] = df
+    return CentralInput(tables)
+
+
 def lookup_location_id(facility: DataFrame, name: str) -> int | None:
     """Lowest location id whose name equals ``name`` ignoring case and trailing spaces."""
     wanted = name.rstrip(" ").lower()

@@ -170,3 +170,17 @@ def test_two_sites_never_cross(spark, sf001):
     low = second.inserted("visit").agg(F.min("visit_id")).first()[0]
     high = first.inserted("visit").agg(F.max("visit_id")).first()[0]
     assert low is None or high is None or low > high
+
+
+def test_all_sites_fold_equals_site_by_site_snapshots(spark, sf001):
+    st = StackedTables(spark, sf001)
+    run_dir = new_run_dir(spark, "fold-check")
+    central = CentralInput.from_stacked(st)
+    facility = central.tables["facility"]
+    expected = []
+    for site in st.site_codes(["person", "visit", "obs"]):
+        res = merge_site(spark, st, site, f"{run_dir}/{site}", central=central)
+        expected += [(site, *r) for r in rows_of(res.report())]
+        central = CentralInput.from_snapshot(spark, f"{run_dir}/{site}/central", facility)
+    got = rows_of(merging.merge_all_sites(spark, sf001))
+    assert same_bag(got, expected)
