@@ -5,13 +5,16 @@ batch merge, which leaves their crosswalks. Observation rows then arrive as
 parquet files, in any order and batching, repeats and late rows included.
 Every micro-batch
 
-1. keeps one row per source obs (and per uuid),
-2. drops rows whose uuid central already holds, or that an earlier batch
-   appended (so every uuid is appended exactly once),
+1. sees each uuid once: the stream drops repeats with keyed state
+   (``dropDuplicates``), so a uuid that arrived in an earlier batch never
+   passes again and no batch re-reads what earlier batches appended,
+2. drops rows whose uuid central already holds,
 3. keeps obs of merged patients and remaps person, encounter and order,
-4. numbers the new rows above the highest id in use, and
+4. numbers the new rows above the highest id in use (a one-row high-water
+   mark per batch, not a scan of everything appended), and
 5. writes them to ``<state_dir>/appended/batch=<id>``, replacing that folder if
-   the batch is replayed after a failure, so the sink is idempotent.
+   the batch is replayed after a failure, so the sink is idempotent; the
+   keyed state and the sink advance together through the checkpoint.
 
 The appended rows keep their source group and previous-version pointers.
 ``merged_obs`` resolves those through the crosswalk of all central and
@@ -60,15 +63,22 @@ class ObsMergeStream:
             rows = rows.filter(F.col("batch") < before_batch)
         return rows
 
+    def high_water(self, before_batch: int) -> int:
+        """Highest obs id in use before a batch: central's, or an earlier batch's mark."""
+        try:
+            marks = (self.spark.read.schema("max_id bigint, batch long")
+                     .parquet(f"{self.state_dir}/high_water")
+                     .filter(F.col("batch") < before_batch).select("max_id"))
+        except AnalysisException:
+            marks = self.spark.createDataFrame([], "max_id bigint")
+        top = (self.central_obs.select(F.col("obs_id").alias("max_id")).unionByName(marks)
+               .agg(F.max("max_id").alias("m")).first()["m"])
+        return int(top or 0)
+
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.appended(before_batch=batch_id)
-        rows = batch.drop("db").dropDuplicates(["obs_id"])
-        first = rows.groupBy(F.col("uuid").alias("_fu")).agg(F.min("obs_id").alias("_first"))
-        rows = rows.join(first, (F.col("uuid") == F.col("_fu"))
-                         & (F.col("obs_id") == F.col("_first")), "left_semi")
-        held = self.central_obs.select("uuid").unionByName(earlier.select("uuid"))
-        rows = rows.join(held.distinct().withColumnRenamed("uuid", "_u"),
-                         F.col("uuid") == F.col("_u"), "left_anti")
+        rows = batch.drop("db")
+        held = self.central_obs.select(F.col("uuid").alias("_u")).distinct()
+        rows = rows.join(held, F.col("uuid") == F.col("_u"), "left_anti")
         rows = remap_required(rows, "person_id", self.crosswalks["patient"])
         rows = remap_optional(rows, "encounter_id", self.crosswalks["encounter"])
         rows = remap_optional(rows, "order_id", self.crosswalks["care_order"])
@@ -77,13 +87,17 @@ class ObsMergeStream:
             "src_previous_version": F.col("previous_version"),
             "creator": F.coalesce(F.col("creator"), F.lit(1).cast("long"))})
         rows = rows.persist()
-        top = (self.central_obs.select("obs_id").unionByName(earlier.select("obs_id"))
-               .agg(F.max("obs_id").alias("m")).first()["m"])
-        numbered = assign_ids(rows, "src_obs_id", "obs_id", int(top or 0))
+        top = self.high_water(batch_id)
+        numbered = assign_ids(rows, "src_obs_id", "obs_id", top)
         cols = [c.split(" ")[0] for c in APPENDED_SCHEMA.split(", ") if not c.startswith("batch")]
         (numbered.select(*cols).withColumn("batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{self.state_dir}/appended"))
+        written = (self.appended().filter(F.col("batch") == batch_id)
+                   .agg(F.max("obs_id").alias("m")).first()["m"])
+        (self.spark.createDataFrame([(int(written or top), batch_id)], "max_id bigint, batch long")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(f"{self.state_dir}/high_water"))
         rows.unpersist()
 
     def start(self, source_dir: str, available_now: bool = True,
@@ -91,7 +105,7 @@ class ObsMergeStream:
         reader = self.spark.readStream.schema(schema_of("obs"))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        stream = reader.parquet(source_dir)
+        stream = reader.parquet(source_dir).dropDuplicates(["uuid"])
         writer = (stream.writeStream.foreachBatch(self.merge_batch)
                   .option("checkpointLocation", f"{self.state_dir}/checkpoint"))
         writer = writer.trigger(availableNow=True) if available_now else writer
