@@ -165,8 +165,8 @@ def merge_all_sites(spark: SparkSession, data_dir: str,
 
     Between sites the central database is the previous one plus the inserted
     rows and pointer rewrites already written (``folded_central``); one final
-    snapshot is written after the last site, plus one every ``compact_every``
-    sites to keep plans short. Crosswalks of all sites share one store
+    snapshot is written after the last site, plus one after the first site (a
+    clean base) and one every ``compact_every`` sites to keep plans short. Crosswalks of all sites share one store
     partitioned by site.
     """
     stacked = StackedTables(spark, data_dir)
@@ -178,7 +178,9 @@ def merge_all_sites(spark: SparkSession, data_dir: str,
     sites = stacked.site_codes(KEYS.keys() - {"facility"})
     for i, site in enumerate(sites):
         last = i == len(sites) - 1
-        compact = last or (i + 1) % compact_every == 0
+        # The first snapshot also drops exact repeats of the input once, so later
+        # sites fold over a clean base instead of de-duplicating it again.
+        compact = i == 0 or last or (i + 1) % compact_every == 0
         job = SiteMerge(spark, lambda t, s=site: stacked.site(t, s), central, site,
                         f"{run_dir}/{site}", run_ts, crosswalk_dir=f"{run_dir}/crosswalks")
         res = job.run(snapshot=compact)
