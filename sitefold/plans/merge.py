@@ -299,7 +299,7 @@ class SiteMerge:
     def _xw_dir(self, name: str) -> str:
         return f"{self.crosswalk_dir}/{name}"
 
-    # -- driver
+    # -- running the steps
     def dependencies(self, spec: TableSpec) -> set[str]:
         """Tables whose merge ``spec`` needs first (their crosswalks or merged rows)."""
         producer = {s.crosswalk: s.name for s in self.specs if s.crosswalk}
