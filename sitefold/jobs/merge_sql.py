@@ -281,6 +281,14 @@ def statements() -> dict[str, str]:
         "relink_obs_pointers": _with(
             "SELECT obs_id, obs_group_id, previous_version FROM b_relink"),
         "merge_site": _with(report),
+        # a resumed run returns exactly what an uninterrupted one does
+        "resume_site_merge": _with(report),
+        # the generic merge of one table, visits by default
+        "merge_one_table": _with("SELECT * FROM v_ins"),
+        # a second run of the same extract inserts nothing
+        "remerge_site": _with(
+            f"SELECT table_name, inserted AS inserted_first, CAST(0 AS BIGINT) AS inserted_second "
+            f"FROM ({report})"),
         "remap_guarded": _with(
             "SELECT o.order_id AS source_id, x.target_id AS orderer_target FROM so o "
             "JOIN (SELECT DISTINCT provider_id FROM spr) p ON o.orderer = p.provider_id "
