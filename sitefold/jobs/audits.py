@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitefold.operators.graph import connected_components, follow_pointers
+from sitefold.session import work_root
 from sitefold.sources.tables import CENTRAL, KEYS, StackedTables
 
 # Foreign keys of the central database: (table, column, parent table, parent key).
@@ -175,6 +176,7 @@ def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     persons = (st.raw("person").select("db", "person_id", "uuid", "origin_site", "person_id2")
                .dropDuplicates(["db", "person_id"])
                .withColumn("node", F.struct(F.col("db"), F.col("person_id"))))
+    work_root(spark)
     persons = persons.checkpoint(eager=True)
     nodes = persons.select("node")
     hub = (persons.filter(F.col("uuid").isNotNull()).groupBy("uuid")

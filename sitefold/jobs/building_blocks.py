@@ -15,7 +15,7 @@ from sitefold.operators.crosswalk import read_store, replace_partitions
 from sitefold.operators.keys import assign_ids as allocate
 from sitefold.operators.remap import flag_present, keep_live, new_rows
 from sitefold.plans.validate import person_maps
-from sitefold.session import new_run_dir
+from sitefold.session import new_run_dir, work_root
 from sitefold.sources.tables import CENTRAL, StackedTables
 
 
@@ -28,6 +28,7 @@ def assign_ids(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) ->
     st = StackedTables(spark, data_dir)
     central = st.central("obs")
     rows = new_rows(st.site("obs", site).select("obs_id", "uuid"), central, ["uuid"])
+    work_root(spark)
     rows = rows.select(F.col("obs_id").alias("source_id")).checkpoint(eager=True)
     start = int(central.agg(F.max("obs_id").alias("m")).first()["m"] or 0)
     return allocate(rows, "source_id", "new_id", start)

@@ -12,8 +12,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitefold.session import work_root
+
 
 def _cut(df: DataFrame) -> DataFrame:
+    work_root(df.sparkSession)  # the checkpoint folder must be set (shared on a cluster)
     return df.checkpoint(eager=True)
 
 
