@@ -53,13 +53,19 @@ LATE_TABLES = ("visit", "encounter", "obs")
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per foreign key: central rows whose non-NULL value names no central parent row."""
     st = StackedTables(spark, data_dir)
+
+    def central(table: str) -> DataFrame:
+        raw = st.raw(table)
+        return raw if table == "facility" else raw.filter(F.col("db") == F.lit(CENTRAL))
+
     parts = []
     for i, (table, column, parent, parent_key) in enumerate(FOREIGN_KEYS):
-        child = (st.central(table).select(KEYS[table], column)
-                 .filter(F.col(column).isNotNull()))
-        keys = st.central(parent).select(F.col(parent_key).alias("_pk")).distinct()
+        # Repeated rows share their key, so counting distinct keys after the
+        # anti join equals counting distinct rows, without de-duplicating first.
+        child = central(table).select(KEYS[table], column).filter(F.col(column).isNotNull())
+        keys = central(parent).select(F.col(parent_key).alias("_pk")).distinct()
         orphans = child.join(keys, F.col(column) == F.col("_pk"), "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).cast("long").alias("orphan_rows"))
+        parts.append(orphans.agg(F.countDistinct(KEYS[table]).cast("long").alias("orphan_rows"))
                      .select(F.lit(i).alias("_o"), F.lit(table).alias("table_name"),
                              F.lit(column).alias("column_name"), "orphan_rows"))
     return reduce(DataFrame.unionByName, parts).orderBy("_o").drop("_o")
