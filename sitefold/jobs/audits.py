@@ -97,12 +97,16 @@ def pending_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = _site_list(st, PENDING_TABLES)
     parts = []
     for table in PENDING_TABLES:
-        rows = st.site_rows(table).select("db", "uuid")
+        key = KEYS[table]
+        rows = st.raw(table).filter(F.col("db") != F.lit(CENTRAL)).select("db", key, "uuid")
         central = (st.raw(table).filter(F.col("db") == F.lit(CENTRAL))
                    .select(F.col("uuid").alias("_u")).distinct().withColumn("_hit", F.lit(1)))
+        # repeated rows share their key: distinct keys count distinct rows
         counted = (rows.join(central, F.col("uuid") == F.col("_u"), "left")
-                   .groupBy("db").agg(F.count(F.lit(1)).alias("site_rows"),
-                                      F.count_if(F.col("_hit").isNull()).alias("pending_rows")))
+                   .groupBy("db").agg(
+                       F.countDistinct(key).alias("site_rows"),
+                       F.countDistinct(F.when(F.col("_hit").isNull(), F.col(key)))
+                       .alias("pending_rows")))
         parts.append(sites.join(counted, sites["site"] == counted["db"], "left")
                      .select("site", F.lit(table).alias("table_name"),
                              F.coalesce("site_rows", F.lit(0)).cast("long").alias("site_rows"),
