@@ -184,3 +184,15 @@ def test_all_sites_fold_equals_site_by_site_snapshots(spark, sf001):
         central = CentralInput.from_snapshot(spark, f"{run_dir}/{site}/central", facility)
     got = rows_of(merging.merge_all_sites(spark, sf001))
     assert same_bag(got, expected)
+
+
+REPORT_JOBS = ["crosswalk_person", "crosswalk_patient", "user_tracking", "crosswalk_by_uuid",
+               "report_users", "report_providers", "report_programs", "report_visits",
+               "report_encounters", "report_orders_obs", "report_addresses",
+               "report_preferred_addresses", "merge_one_table"]
+
+
+@pytest.mark.parametrize("name", REPORT_JOBS)
+def test_job_matches_sql(spark, sf001, name):
+    got = getattr(merging, name)(spark, sf001)
+    assert same_bag(rows_of(got), sql_rows(sf001, merge_sql.statements()[name]))
