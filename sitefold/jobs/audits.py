@@ -132,11 +132,14 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for table in LATE_TABLES:
         central = (st.raw(table).filter(F.col("db") == F.lit(CENTRAL))
                    .select(F.col("uuid").alias("_u")).distinct())
-        rows = st.site_rows(table).select("db", "uuid", "date_created")
+        key = KEYS[table]
+        rows = (st.raw(table).filter(F.col("db") != F.lit(CENTRAL))
+                .select("db", key, "uuid", "date_created"))
+        # repeated rows share their key: distinct keys count distinct rows
         late = (rows.join(marks, rows["db"] == marks["origin_site"])
                 .filter(F.col("date_created") <= F.col("watermark"))
                 .join(central, F.col("uuid") == F.col("_u"), "left_anti")
-                .groupBy("db").agg(F.count(F.lit(1)).alias("late_rows")))
+                .groupBy("db").agg(F.countDistinct(key).alias("late_rows")))
         parts.append(sites.join(late, sites["site"] == late["db"], "left")
                      .select("site", F.lit(table).alias("table_name"), "watermark",
                              F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows")))
