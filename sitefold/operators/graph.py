@@ -30,41 +30,49 @@ def _on(keys: list[str], left: str, right: str):
 
 # ---------------------------------------------------------------- connected components
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has one column ``node`` (any orderable type, e.g. a struct);
     ``edges`` has ``src`` and ``dst`` of the same type, read as undirected.
-    Returns ``node, label``. Each round takes, per node, the smallest label
-    among itself and its neighbours, then jumps to the label's own label
-    (pointer jumping), so long chains converge in few rounds. Edges are only
-    ever joined with one label per node, never expanded into pairs.
+    Returns ``node, label``.
+
+    Each round hooks every node to its smallest neighbour, follows these hooks
+    to their roots, and replaces the edges by edges between roots. It ends when
+    no edge is left, so chains of any length are followed to their end. A node
+    only ever hooks to a smaller one; the last root is the component's smallest.
     """
     both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
             .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
             .filter(F.col("a") != F.col("b")).distinct())
-    both = _cut(both)
-    labels = _cut(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_rounds):
-        via = (both.join(labels, both["a"] == labels["node"])
-               .select(both["b"].alias("node"), labels["label"]))
-        merged = _cut(labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label")))
-        hop = merged.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-        jumped = (merged.join(hop, F.col("label") == F.col("_n"), "left")
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label")))
-                          .alias("label")))
-        jumped = _cut(jumped)
-        changed = (jumped.join(labels.select("node", F.col("label").alias("_old")), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
+    links = _cut(both)
+    labels = nodes.select("node", F.col("node").alias("label")).distinct()
+    while not links.isEmpty():
+        roots = _roots(links.groupBy("a").agg(F.min("b").alias("b"))
+                       .select(F.col("a").alias("_n"), F.least("a", "b").alias("_r")))
+        labels = _cut(labels.join(roots, F.col("label") == F.col("_n"), "left")
+                      .select("node", F.coalesce("_r", "label").alias("label")))
+        half = links.join(roots, F.col("a") == F.col("_n")).select(F.col("_r").alias("a"), "b")
+        links = _cut(half.join(roots, F.col("b") == F.col("_n")).select("a", F.col("_r").alias("b"))
+                     .filter(F.col("a") != F.col("b")).distinct())
     return labels
 
 
+def _roots(hooks: DataFrame) -> DataFrame:
+    """Follow ``_n -> _r`` until nothing moves; every round doubles the steps taken."""
+    hooks = _cut(hooks)
+    while True:
+        ahead = hooks.select(F.col("_n").alias("_m"), F.col("_r").alias("_s"))
+        moved = _cut(hooks.join(ahead, F.col("_r") == F.col("_m"))
+                     .select("_n", F.col("_s").alias("_r"), (F.col("_s") != F.col("_r")).alias("_moved")))
+        hooks = moved.select("_n", "_r")
+        if moved.filter("_moved").isEmpty():
+            return hooks
+
+
 # ---------------------------------------------------------------- pointer chains
 
-def follow_pointers(next_of: DataFrame, keys: list[str], max_rounds: int | None = None) -> DataFrame:
+def follow_pointers(next_of: DataFrame, keys: list[str]) -> DataFrame:
     """Walk ``node -> next`` pointers to the end of each chain.
 
     ``next_of`` has the group columns ``keys`` (e.g. ``db``) plus ``node`` and
@@ -87,7 +95,7 @@ def follow_pointers(next_of: DataFrame, keys: list[str], max_rounds: int | None
                  .unionByName(ends.select(*keys, "node", F.col("node").alias("end"),
                                           F.lit(0).alias("hops"))).distinct())
     n = state.count()
-    rounds = max_rounds or (math.ceil(math.log2(n + 1)) + 1)
+    rounds = math.ceil(math.log2(n + 1)) + 1
     for _ in range(rounds):
         step = state.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                             F.col("node").alias("_m"), F.col("end").alias("_e"),
