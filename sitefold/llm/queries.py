@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sitefold.llm.license_templates import NOTICES, find_licenses
 from sitefold.llm.packing import pack_documents
 from sitefold.llm.quality_rules import judge_quality
+from sitefold.llm.shingle_join import link_documents
 from sitefold.llm.storage import table
 from sitefold.llm.url_filter import filter_urls
 from sitefold.llm.vector_search import top_products
@@ -59,3 +60,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return (judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their runs of three words."""
+    return link_documents(table(spark, data_dir, "documents"))
