@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sitefold.llm.license_templates import NOTICES, find_licenses
 from sitefold.llm.packing import pack_documents
 from sitefold.llm.quality_rules import judge_quality
+from sitefold.llm.repeated_passages import remove_repeats
 from sitefold.llm.shingle_join import link_documents
 from sitefold.llm.storage import table
 from sitefold.llm.url_filter import filter_urls
@@ -65,3 +66,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their runs of three words."""
     return link_documents(table(spark, data_dir, "documents"))
+
+
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words and more that occur anywhere else."""
+    return (remove_repeats(table(spark, data_dir, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
