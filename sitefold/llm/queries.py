@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from sitefold.llm.license_templates import NOTICES, find_licenses
 from sitefold.llm.packing import pack_documents
+from sitefold.llm.personal_data import DIRECT, find_personal_data
 from sitefold.llm.quality_rules import judge_quality
+from sitefold.llm.repeated_lines import delete_repeated_lines
 from sitefold.llm.repeated_passages import remove_repeats
 from sitefold.llm.shingle_join import link_documents
+from sitefold.llm.source_mixing import mix_domains
 from sitefold.llm.storage import table
 from sitefold.llm.url_filter import filter_urls
 from sitefold.llm.vector_search import top_products
@@ -22,6 +25,10 @@ LICENSE_PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved"
 ALLOWED_ADDRESSES = ["org/", "com/fr/"]
 BLOCKED_ADDRESSES = ["example.org/es/", "example.org/en/1", "com/de/"]
 
+# Kinds of text by their labels, and the share of all tokens that each should have.
+DOMAINS = {"toxic": "toxic = 1", "rough": "quality = 0", "clean": "quality = 1"}
+SHARES = {"toxic": 0.04, "rough": 0.06, "clean": 0.9}
+
 TOKENIZER = "word_bpe_49k.json"
 
 
@@ -72,3 +79,29 @@ def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 35 words and more that occur anywhere else."""
     return (remove_repeats(table(spark, data_dir, "documents"))
             .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in every document."""
+    found = find_personal_data(table(spark, data_dir, "documents"))
+    base = [kind.name for kind in DIRECT]
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, base),
+                        F.sha2(places(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+                        places(F.col("spans")).alias("spans"))
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without later copies of two and more lines in a row."""
+    return (delete_repeated_lines(table(spark, data_dir, "documents"))
+            .select("row.doc_id", "n_lines", F.size("gone").cast("long").alias("n_removed"), "gone",
+                    F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document for nine tenths clean text, with some rough and toxic text."""
+    mixed = mix_domains(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), DOMAINS, SHARES, "clean")
+    return mixed.select("doc_id", "tokens", *(F.col("posteriors")[k].alias(f"p_{d}") for k, d in enumerate(DOMAINS)),
+                        "rate", "copies")
