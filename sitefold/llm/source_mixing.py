@@ -1,7 +1,7 @@
 """Mix documents so that the kinds of text in them reach target weights, with DataFrame operations alone.
 
-Most documents have no label, so a classifier gives each one a probability for every domain: naive
-Bayes over the presence of telling words and of text traits, learned from a labelled table. A
+Most documents have no label, so a classifier gives each one a probability for every domain: logistic
+regression over the presence of telling words and of text traits, learned from a labelled table. A
 document then belongs to each domain in part, and has a rate at which it should be used. Expected
 tokens of a domain are the sum of rate, tokens and probability. Projected gradient descent on the
 squared distance to the target totals finds the rates: each step sums the domains' tokens over all
@@ -14,6 +14,9 @@ import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +49,7 @@ def read_evidence(texts: DataFrame) -> DataFrame:
 
 
 class Classifier(NamedTuple):
-    """Naive Bayes: each domain's starting value and what each telling word adds to it."""
+    """Log-linear: each domain's starting value and what each telling word adds to it."""
 
     domains: list[str]
     start: list[float]
@@ -103,15 +106,20 @@ def learn_domains(texts: DataFrame, labels: DataFrame, domains: Mapping[str, str
                  + surprise(rows[k] - F.col(f"n{k}"), (total - all_) * rows[k] / total)
                  for k in range(len(names)) if rows[k]), F.lit(0.0))
     best = words.withColumn("tells", tells).filter("tells > 5").orderBy(F.desc("tells"), "word").limit(telling).collect()
-    start = [math.log((n + 1) / (total + len(names))) for n in rows]
-    weights = {}
-    for row in best:
-        weights[row["word"]] = []
-        for k, n in enumerate(rows):
-            share = (row[f"n{k}"] + 0.5) / (n + 1)
-            weights[row["word"]].append(math.log(share / (1 - share)))
-            start[k] += math.log(1 - share)
-    return Classifier(names, start, weights)
+    # a domain that no labelled document belongs to is next to impossible
+    nothing = [-30.0 if not n else 0.0 for n in rows]
+    if not best or sum(1 for n in rows if n) < 2:
+        return Classifier(names, nothing, {})
+    words = [row["word"] for row in best]
+    hits = F.array_intersect("evidence", F.array(*map(F.lit, words)))
+    present = F.transform(F.array(*map(F.lit, words)), lambda w: F.array_contains("hits", w).cast("double"))
+    features = (sample.withColumn("hits", hits)
+                .select(F.col("domain").cast("double").alias("label"), array_to_vector(present).alias("features")))
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30).fit(features.coalesce(4))
+    weights, start = model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
+    start = [s if n else -30.0 for s, n in zip(start, rows, strict=False)] + nothing[len(start):]
+    weights += [[0.0] * len(words) for _ in names[len(weights):]]
+    return Classifier(names, start, {w: [row[j] for row in weights] for j, w in enumerate(words)})
 
 
 def fit_rates(members: DataFrame, shares: list[float], main: int, tolerance: float = 1e-4,
@@ -122,20 +130,24 @@ def fit_rates(members: DataFrame, shares: list[float], main: int, tolerance: flo
     of its tokens. It stops when every domain's total is within ``tolerance`` of all tokens.
     """
     count = range(len(shares))
-    mine = [F.sum(F.col("tokens") * F.col("posteriors")[k]) for k in count]
-    have = [x or 0.0 for x in members.agg(*mine).first()]
-    everything = sum(have)
+    member = [F.col("posteriors")[k] for k in count]
+    mine = [F.sum(F.col("tokens") * m * n) for m in member for n in member]
+    overlap = np.array([x or 0.0 for x in members.agg(*mine).first()]).reshape(len(shares), -1)
+    have = overlap.sum(axis=1)
+    everything = float(have.sum())
+    pull = np.zeros(len(shares))
     if not everything or not shares[main]:
-        return [0.0 for _ in count]
-    targets = [s / shares[main] * have[main] for s in shares]
-    pull = [0.0 for _ in count]
+        return pull.tolist()
+    targets = np.array(shares) / shares[main] * have[main]
+    # Steps are measured by how far domains share documents; rates held at 0 only make them shorter.
+    step = np.linalg.pinv(overlap, rcond=1e-9)
     for _ in range(max_steps):
-        used = [x or 0.0 for x in members.agg(*(F.sum(rate(pull) * F.col("tokens") * F.col("posteriors")[k])
-                                                for k in count)).first()]
-        if max(abs(u - t) for u, t in zip(used, targets, strict=True)) <= tolerance * everything:
+        weight = F.col("tokens") * rate(pull.tolist())
+        used = np.array([x or 0.0 for x in members.agg(*(F.sum(weight * m) for m in member)).first()])
+        if np.abs(used - targets).max() <= tolerance * everything:
             break
-        pull = [p + (u - t) / h if h else 0.0 for p, u, t, h in zip(pull, used, targets, have, strict=True)]
-    return pull
+        pull += step @ (used - targets)
+    return pull.tolist()
 
 
 def rate(pull: list[float]) -> Column:
