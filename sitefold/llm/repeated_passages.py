@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitefold.llm.key_filter import KeyFilter
 from sitefold.llm.storage import stored
 from sitefold.llm.words import Words, mix, runs, slices, whole_runs, words_of
 
@@ -132,11 +133,17 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_column: str = "doc_id",
                 .withColumn("twice", twice("prefix")).filter("twice")
                 .groupBy("key").agg(F.collect_set("place").alias("places")))
     # a repeated row needs its text once here, but counts as often as it occurs
-    suspects = stored(texts.join(stored(suspects, "prefixes"), "key").select("key", "text", "places"), "suspects")
+    prefixes = stored(suspects, "prefixes")
+    suspects = stored(KeyFilter(prefixes.select("key")).rows(texts, "key").join(prefixes, "key")
+                      .select("key", "text", "places"), "suspects")
     repeats = (suspects.mapInArrow(descend, "code long, key long, start int, settled boolean")
                .withColumn("twice", twice("code")).filter("settled or twice")
                .groupBy("key").agg(F.collect_set("start").alias("starts")))
-    return (texts.join(stored(repeats, "repeats"), "key", "left").select("id", "text", "starts")
+    repeats = stored(repeats, "repeats")
+    held = KeyFilter(repeats.select("key"))
+    rest = held.rows(texts, "key", held=False).withColumn("starts", F.lit(None).cast("array<int>"))
+    return (held.rows(texts, "key").join(repeats, "key", "left").select("id", "text", "starts")
+            .unionByName(rest.select("id", "text", "starts"))
             .mapInArrow(cut_out, f"{id_column} long, n_words long, n_removed long, "
                                  "passages array<struct<start: long, end: long>>, kept string"))
 

@@ -88,7 +88,7 @@ class Cascade:
         return out
 
 
-def _level(keys: DataFrame, level: int, count: int) -> np.ndarray:
+def bloom_level(keys: DataFrame, level: int, count: int) -> np.ndarray:
     """The filter of ``keys`` (column ``code``): tasks set bits, only the filter's words are collected."""
     bits = 64 * max(1, math.ceil(count * (LATER_BITS if level else BITS) / 64))
     if bits // 8 > MAX_LEVEL_BYTES:
@@ -115,7 +115,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     cascade, turn = Cascade(), [mine, others]
     while count := turn[0].count():
         level = len(cascade.levels)
-        cascade.levels.append(_level(turn[0], level, count))
+        cascade.levels.append(bloom_level(turn[0], level, count))
 
         def wrong(batches: Iterator[pa.RecordBatch], level: int = level) -> Iterator[pa.RecordBatch]:
             for batch in batches:
