@@ -54,6 +54,20 @@ def _marked(texts: pa.Array, window: int) -> tuple[Words, np.ndarray, np.ndarray
     return words, at, _lowest(prefixes, at, window - min(PREFIX, window) + 1), prefixes
 
 
+def _settle(codes: np.ndarray, key: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes to compare with other tasks', and which suffixes are known to have a twin in this one.
+
+    All but the first of equal suffixes get a code of their own, which spreads them over the tasks.
+    """
+    order = np.argsort(codes, kind="stable")
+    same = codes[order][1:] == codes[order][:-1]
+    again, settled = np.zeros(len(at), dtype=bool), np.zeros(len(at), dtype=bool)
+    again[order[1:][same]] = True
+    settled[order[1:][same]] = settled[order[:-1][same]] = True
+    own = mix(key.view(np.uint64) ^ mix(at.astype(np.uint64)))
+    return np.where(again, own, codes).view(np.int64), settled
+
+
 def remove_repeats(docs: DataFrame, window: int = 35, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """Remove every word that lies in ``window`` words which also start anywhere else.
@@ -73,9 +87,11 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_column: str = "doc_id",
             words, _, place, prefixes = _marked(batch.column("text"), window)
             place = np.unique(place)
             text = np.searchsorted(words.first, place, side="right") - 1
+            key = batch.column("key").to_numpy()[text]
+            code, settled = _settle(prefixes[place], key, place)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(prefixes[place].view(np.int64)), batch.column("key").take(pa.array(text)),
-                 pa.array((place - words.first[text]).astype(np.int32))], ["prefix", "key", "place"])
+                [pa.array(code), pa.array(key), pa.array((place - words.first[text]).astype(np.int32)),
+                 pa.array(settled)], ["prefix", "key", "place", "settled"])
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -87,17 +103,10 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_column: str = "doc_id",
             codes = runs(words.codes, window)[at] if len(at) else np.zeros(0, np.uint64)
             text = np.searchsorted(words.first, at, side="right") - 1
             key = batch.column("key").to_numpy()[text]
-            order = np.argsort(codes, kind="stable")
-            same = codes[order][1:] == codes[order][:-1]
-            again, settled = np.zeros(len(at), dtype=bool), np.zeros(len(at), dtype=bool)
-            again[order[1:][same]] = True
-            settled[order[1:][same]] = settled[order[:-1][same]] = True
-            # all but the first of equal suffixes get a code of their own, which spreads them
-            own = mix(key.view(np.uint64) ^ mix(at.astype(np.uint64)))
+            code, settled = _settle(codes, key, at)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(again, own, codes).view(np.int64)), pa.array(key),
-                 pa.array((at - words.first[text]).astype(np.int32)), pa.array(settled)],
-                ["code", "key", "start", "settled"])
+                [pa.array(code), pa.array(key), pa.array((at - words.first[text]).astype(np.int32)),
+                 pa.array(settled)], ["code", "key", "start", "settled"])
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -129,8 +138,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_column: str = "doc_id",
         order = Window.partitionBy(column).orderBy("key")
         return F.lag("key").over(order).isNotNull() | F.lead("key").over(order).isNotNull()
 
-    suspects = (texts.mapInArrow(sample, "prefix long, key long, place int")
-                .withColumn("twice", twice("prefix")).filter("twice")
+    suspects = (texts.mapInArrow(sample, "prefix long, key long, place int, settled boolean")
+                .withColumn("twice", twice("prefix")).filter("settled or twice")
                 .groupBy("key").agg(F.collect_set("place").alias("places")))
     # a repeated row needs its text once here, but counts as often as it occurs
     prefixes = stored(suspects, "prefixes")
