@@ -23,12 +23,6 @@ from pyspark.sql import functions as F
 from sitefold.llm.storage import cut, stored
 
 
-def _evidence(text: Column) -> Column:
-    """The distinct words of a text, and its traits as words that start with a tab."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s.,!?;:]+")
-    return F.array_distinct(words)
-
-
 def _traits(text: Column, words: Column, tokens: Column) -> Column:
     """Coarse steps of mean word length, share of distinct words and share of symbols."""
     size = F.greatest(tokens, F.lit(1))
@@ -42,8 +36,9 @@ def read_evidence(texts: DataFrame) -> DataFrame:
     """Words and traits of ``texts`` (``id``, ``text``), with the number of words and a key."""
     text = F.coalesce(F.col("text"), F.lit(""))
     return (texts.select("id", F.xxhash64("id", "text").alias("key"), text.alias("text"),
-                    F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long").alias("tokens"),
-                    _evidence(text).alias("words"))
+                    F.filter(F.split(F.lower(text), r"[\s.,!?;:]+"), lambda w: w != "").alias("parts"))
+            .select("id", "key", "text", F.size("parts").cast("long").alias("tokens"),
+                    F.array_distinct("parts").alias("words"))
             .select("id", "key", "tokens",
                     F.concat("words", _traits(F.col("text"), F.col("words"), F.col("tokens"))).alias("evidence")))
 
@@ -113,9 +108,10 @@ def learn_domains(texts: DataFrame, labels: DataFrame, domains: Mapping[str, str
     words = [row["word"] for row in best]
     hits = F.array_intersect("evidence", F.array(*map(F.lit, words)))
     present = F.transform(F.array(*map(F.lit, words)), lambda w: F.array_contains("hits", w).cast("double"))
-    features = (sample.withColumn("hits", hits)
+    # stored, or Spark would find the hits anew for every word
+    features = (cut(sample.select("domain", hits.alias("hits")).coalesce(4))
                 .select(F.col("domain").cast("double").alias("label"), array_to_vector(present).alias("features")))
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30).fit(features.coalesce(4))
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30).fit(features)
     weights, start = model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
     start = [s if n else -30.0 for s, n in zip(start, rows, strict=False)] + nothing[len(start):]
     weights += [[0.0] * len(words) for _ in names[len(weights):]]
