@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitefold.llm.key_filter import KeyFilter
 from sitefold.llm.storage import cut, stored
 from sitefold.llm.words import mix, runs, slices, whole_runs, words_of
 from sitefold.operators.graph import connected_components
@@ -190,7 +191,7 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_colum
     stars = stored(stars, "stars")
     # The first document of each set stands for it; only those that met another are read again.
     wanted = known.select(F.col("first").alias("id"))
-    segments = stored(texts.join(wanted, "id", "left_semi")
+    segments = stored(KeyFilter(wanted).rows(texts, "id").join(wanted, "id", "left_semi")
                       .mapInArrow(segment, "set long, fragment long, grams array<long>")
                       .dropDuplicates(["set", "fragment"]), "segments")
     links = cut(_overlaps(stars.select("a", "b", "n_a", "n_b"), segments, percent))
