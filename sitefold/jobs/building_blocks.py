@@ -122,5 +122,5 @@ def replace_crosswalk_partition(spark: SparkSession, data_dir: str,
                 .select("source_id", "target_id", "source_uuid", "site"))
 
     replace_partitions(maps(None), store)
-    replace_partitions(maps(rebuild_site), store)
+    replace_partitions(maps(rebuild_site), store, value=rebuild_site)
     return read_store(spark, store).select("site", "source_id", "target_id", "source_uuid")

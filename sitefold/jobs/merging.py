@@ -185,6 +185,7 @@ def merge_all_sites(spark: SparkSession, data_dir: str,
                         f"{run_dir}/{site}", run_ts, crosswalk_dir=f"{run_dir}/crosswalks")
         res = job.run(snapshot=compact)
         reports.append(res.report().select(F.lit(site).alias("site"), "*"))
+        job.release()
         if compact:
             base = CentralInput.from_snapshot(spark, f"{run_dir}/{site}/central",
                                               base.tables["facility"])

@@ -229,10 +229,10 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_site_partition(df: DataFrame, path: str) -> None:
-    """Replace only this site's partition of a store partitioned by ``site``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("site").parquet(path))
+def write_site_partition(df: DataFrame, path: str, site: str) -> None:
+    """Replace only this site's partition of a store partitioned by ``site``, by no rows if ``df``
+    has none."""
+    df.drop("site").write.mode("overwrite").parquet(f"{path}/site={site}")
 
 
 def read_site_partition(spark: SparkSession, path: str, site: str,
@@ -570,7 +570,7 @@ class SiteMerge:
             xw = (crosswalk_by_uuid(src, spec.key, after, spec.key)
                   .select(F.lit(site).alias("site"), "source_id", "target_id", "source_uuid",
                           F.lit(spec.crosswalk_status).alias("merge_status")))
-        write_site_partition(xw, self._xw_dir(spec.crosswalk))
+        write_site_partition(xw, self._xw_dir(spec.crosswalk), self.site)
         self._load_crosswalk(spec)
 
     def _tracking(self, src: DataFrame, central: DataFrame, staged: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from sitefold.jobs import audits, reference_sql
+from sitefold.operators.graph import connected_components
 from tests.conftest import rows_of, same_bag, sql_rows
 
 SQL_JOBS = ["orphan_references", "shared_uuids", "pending_by_site", "late_rows_report",
@@ -118,3 +119,12 @@ def test_approx_persons_within_two_percent(spark, data_root):
     assert got.keys() == exact.keys()
     for db, n in exact.items():
         assert abs(got[db] - n) <= 0.02 * n
+
+
+def test_components_follow_long_chains(spark):
+    # neighbours in an order that lets a small label spread by one node a round
+    order = [*range(0, 300, 2), *range(299, 0, -2)]
+    edges = spark.createDataFrame(list(zip(order[:-1], order[1:], strict=True)), "src long, dst long")
+    nodes = spark.range(301).withColumnRenamed("id", "node")
+    labels = {r.node: r.label for r in connected_components(nodes, edges).collect()}
+    assert labels == {**dict.fromkeys(range(300), 0), 300: 300}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitefold.functions.exprs import percent_text
 from sitefold.jobs import building_blocks, ingest, reference_sql
-from sitefold.operators.crosswalk import upsert_crosswalk
+from sitefold.operators.crosswalk import read_store, replace_partitions, upsert_crosswalk
 from sitefold.operators.keys import assign_ids
 from sitefold.operators.remap import first_per_key, remap_optional
 from tests.conftest import rows_of, same_bag, sql_rows
@@ -71,3 +71,11 @@ def test_percent_text_rounds_half_up_exactly(spark):
                                "dest long, src long")
     got = [r[0] for r in df.select(percent_text("dest", "src")).collect()]
     assert got == ["66.67%", "100.00%", "14.38%", "0%", "233.33%", "12.50%"]
+
+
+def test_rebuilding_a_partition_without_rows_empties_it(spark, tmp_path):
+    store = str(tmp_path / "store")
+    pairs = spark.createDataFrame([(1, 10, "a"), (2, 20, "b")], "source_id long, target_id long, site string")
+    replace_partitions(pairs, store)
+    replace_partitions(pairs.limit(0), store, value="a")
+    assert [tuple(r) for r in read_store(spark, store).collect()] == [(2, 20, "b")]
