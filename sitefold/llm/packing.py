@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from sitefold.llm.words import slices, text_bytes, words_of
 
 # Tokens that are packed together; they bound a task's memory.
-TOKENS_TOGETHER = 4_000_000
+TOKENS_TOGETHER = 2_000_000
 _SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 
 SCHEMA = ("{id} long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
@@ -41,7 +41,7 @@ class WordTokenizer:
     may take an older one's place. Texts are put together from these ids.
     """
 
-    SLOTS, IDS = 1 << 21, 1 << 24
+    SLOTS, IDS = 1 << 21, 1 << 23
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
