@@ -7,18 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from sitefold.session import new_run_dir, work_root
 
 
+# Texts have from no words to megabytes: batches for Python tasks are bounded by bytes, not only by rows,
+# so that neither side of the exchange holds thousands of long texts at once.
+BATCH_BYTES = "2m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def cut(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder, so that a lost executor costs no rerun."""
+    bound_batches(df.sparkSession)
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Like ``cut``, as Parquet: Spark then knows the size and can choose joins by it."""
+    bound_batches(df.sparkSession)
     path = f"{new_run_dir(df.sparkSession, 'llm')}/{label}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
