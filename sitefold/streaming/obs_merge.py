@@ -16,10 +16,11 @@ Every micro-batch
    the batch is replayed after a failure, so the sink is idempotent; the
    keyed state and the sink advance together through the checkpoint.
 
-The appended rows keep their source group and previous-version pointers.
-``merged_obs`` resolves those through the crosswalk of all central and
-appended observations when it is read, so a pointer resolves even when its
-target arrived in a later batch than the row pointing at it.
+The appended rows keep their source group and previous-version pointers, and
+the source id and uuid of every arrived row are kept too, those already central
+included. ``merged_obs`` resolves the pointers from these when it is read, so a
+pointer resolves even when its target arrived in a later batch than the row
+pointing at it.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitefold.operators.keys import assign_ids
+from sitefold.operators.keys import assign_ids, max_value
 from sitefold.operators.remap import crosswalk_by_uuid, remap_optional, remap_required
 from sitefold.plans.specs import OBS
 from sitefold.sources.tables import schema_of
@@ -44,6 +45,12 @@ APPENDED_SCHEMA = (
     "void_reason string, batch long")
 
 
+ARRIVED_SCHEMA = "source_id bigint, uuid string, batch long"
+
+# Keeps the uuids seen so far on disk instead of in the executors' heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 class ObsMergeStream:
     """Merge state for one site: the central obs before the stream, parent crosswalks."""
 
@@ -53,31 +60,35 @@ class ObsMergeStream:
         self.central_obs = central_obs.select("obs_id", "uuid")
         self.crosswalks = {k: v.select("source_id", "target_id") for k, v in crosswalks.items()}
         self.state_dir = state_dir.rstrip("/")
+        self._central_top: int | None = None
 
-    def appended(self, before_batch: int | None = None) -> DataFrame:
+    def _stored(self, name: str, schema: str) -> DataFrame:
         try:
-            rows = self.spark.read.schema(APPENDED_SCHEMA).parquet(f"{self.state_dir}/appended")
+            return self.spark.read.schema(schema).parquet(f"{self.state_dir}/{name}")
         except AnalysisException:
-            rows = self.spark.createDataFrame([], APPENDED_SCHEMA)
-        if before_batch is not None:
-            rows = rows.filter(F.col("batch") < before_batch)
-        return rows
+            return self.spark.createDataFrame([], schema)
+
+    def _store(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """Write a batch's rows, in place of those of an earlier attempt at the same batch."""
+        (rows.withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(f"{self.state_dir}/{name}"))
+
+    def appended(self) -> DataFrame:
+        return self._stored("appended", APPENDED_SCHEMA)
 
     def high_water(self, before_batch: int) -> int:
         """Highest obs id in use before a batch: central's, or an earlier batch's mark."""
-        try:
-            marks = (self.spark.read.schema("max_id bigint, batch long")
-                     .parquet(f"{self.state_dir}/high_water")
-                     .filter(F.col("batch") < before_batch).select("max_id"))
-        except AnalysisException:
-            marks = self.spark.createDataFrame([], "max_id bigint")
-        top = (self.central_obs.select(F.col("obs_id").alias("max_id")).unionByName(marks)
-               .agg(F.max("max_id").alias("m")).first()["m"])
-        return int(top or 0)
+        if self._central_top is None:
+            self._central_top = max_value(self.central_obs, "obs_id")
+        marks = self._stored("high_water", "max_id bigint, batch long")
+        return max(self._central_top, max_value(marks.filter(F.col("batch") < before_batch), "max_id"))
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.drop("db")
-        held = self.central_obs.select(F.col("uuid").alias("_u")).distinct()
+        batch = batch.drop("db").persist()
+        self._store(batch.select(F.col("obs_id").alias("source_id"), "uuid"), "arrived", batch_id)
+        rows = batch
+        held = self.central_obs.select(F.col("uuid").alias("_u"))
         rows = rows.join(held, F.col("uuid") == F.col("_u"), "left_anti")
         rows = remap_required(rows, "person_id", self.crosswalks["patient"])
         rows = remap_optional(rows, "encounter_id", self.crosswalks["encounter"])
@@ -90,18 +101,17 @@ class ObsMergeStream:
         top = self.high_water(batch_id)
         numbered = assign_ids(rows, "src_obs_id", "obs_id", top)
         cols = [c.split(" ")[0] for c in APPENDED_SCHEMA.split(", ") if not c.startswith("batch")]
-        (numbered.select(*cols).withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{self.state_dir}/appended"))
+        self._store(numbered.select(*cols), "appended", batch_id)
         written = (self.appended().filter(F.col("batch") == batch_id)
                    .agg(F.max("obs_id").alias("m")).first()["m"])
-        (self.spark.createDataFrame([(int(written or top), batch_id)], "max_id bigint, batch long")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{self.state_dir}/high_water"))
+        self._store(self.spark.createDataFrame([(int(written or top),)], "max_id bigint"),
+                    "high_water", batch_id)
         rows.unpersist()
+        batch.unpersist()
 
     def start(self, source_dir: str, available_now: bool = True,
               files_per_batch: int | None = None) -> StreamingQuery:
+        self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
         reader = self.spark.readStream.schema(schema_of("obs"))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -111,11 +121,14 @@ class ObsMergeStream:
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
-    def merged_obs(self, site_obs: DataFrame) -> DataFrame:
+    def merged_obs(self) -> DataFrame:
         """Appended observations with group and previous-version pointers resolved."""
         appended = self.appended()
-        after = self.central_obs.unionByName(appended.select("obs_id", "uuid"))
-        xw = crosswalk_by_uuid(site_obs, "obs_id", after, "obs_id").select(
+        arrived = self._stored("arrived", ARRIVED_SCHEMA).select("source_id", "uuid")
+        held = self.central_obs.join(arrived.select(F.col("uuid").alias("_u")),
+                                     F.col("uuid") == F.col("_u"), "left_semi")
+        after = held.unionByName(appended.select("obs_id", "uuid"))
+        xw = crosswalk_by_uuid(arrived, "source_id", after, "obs_id").select(
             "source_id", "target_id")
         out = appended.withColumns({"obs_group_id": F.col("src_obs_group_id"),
                                     "previous_version": F.col("src_previous_version")})
