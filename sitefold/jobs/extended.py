@@ -33,17 +33,21 @@ def merged_rows(spark: SparkSession, stacked: StackedTables, site: str, table: s
 
 
 def _coverage(res: MergeResult, table: str) -> tuple[DataFrame, DataFrame]:
-    """Source rows and those whose identity is central after the run.
+    """Source rows and those that are central after the run.
 
-    Identity is the uuid, or for risk scores (which have none) the source
-    system's uuid.
+    These are the rows that the run inserted and those whose identity was
+    central before. Identity is the uuid, or for risk scores (which have none)
+    the source system's uuid, which may be NULL.
     """
     key = SPECS_EXTENDED[table].key
     site = res.site_rows(table)
     ident = "uuid" if "uuid" in site.columns else "source_system_uuid"
     src = site.select(key, ident)
-    central = res.central(table).select(F.col(ident).alias("_u")).distinct()
-    return src, src.join(central, F.col(ident) == F.col("_u"), "left_semi")
+    before = res.central_before.tables[table].select(F.col(ident).alias("_u"))
+    arrived = res.steps[table].staged.select("_source_id")
+    migrated = (src.join(before, F.col(ident) == F.col("_u"), "left_semi")
+                .unionByName(src.join(arrived, F.col(key) == F.col("_source_id"), "left_semi")))
+    return src, migrated.select(key).distinct()
 
 
 def coverage_counts(res: MergeResult, tables: tuple[str, ...]) -> DataFrame:

@@ -9,12 +9,14 @@ modified.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitefold.functions.exprs import derived_uuid
+from sitefold.jobs.reports import REPORTS, rows_at_location, write_reports
 from sitefold.plans.merge import (
     DEFAULT_RUN_TS,
     CentralInput,
@@ -43,16 +45,18 @@ UUID_CROSSWALKS = (
 
 
 def run_merge(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
-              until: str | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS,
+              until: str | Sequence[str] | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS,
               run_dir: str | None = None) -> MergeResult:
-    """Merge ``site`` of ``data_dir`` (up to table ``until``, or completely)."""
+    """Merge ``site`` of ``data_dir`` (the tables ``until`` and those they need, or completely)."""
     stacked = StackedTables(spark, data_dir)
     run_dir = run_dir or new_run_dir(spark, f"merge-{site}")
     return run_site_merge(spark, stacked, site, run_dir, run_ts=run_ts, until=until)
 
 
 def _inserted(spark: SparkSession, data_dir: str, table: str, site: str) -> DataFrame:
-    return run_merge(spark, data_dir, site, until=table).inserted(table)
+    res = run_merge(spark, data_dir, site, until=table)
+    res.release()
+    return res.inserted(table)
 
 
 # ---------------------------------------------------------------- one table each
@@ -145,8 +149,9 @@ def merge_one_table(spark: SparkSession, data_dir: str, table: str = "visit",
 # ---------------------------------------------------------------- whole runs
 
 def crosswalk_by_uuid(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
-    """After a full merge, the uuid crosswalks of six tables, stacked with ``table_name``."""
-    res = run_merge(spark, data_dir, site)
+    """After their merges, the uuid crosswalks of six tables, stacked with ``table_name``."""
+    res = run_merge(spark, data_dir, site, until=[t for t, _ in UUID_CROSSWALKS])
+    res.release()
     parts = [res.crosswalks[t].select(F.lit(t).alias("table_name"), "source_id", "target_id",
                                       "source_uuid", "merge_status")
              for t, _ in UUID_CROSSWALKS]
@@ -154,9 +159,18 @@ def crosswalk_by_uuid(spark: SparkSession, data_dir: str, site: str = DEFAULT_SI
 
 
 def merge_site(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
-               run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Merge every carried table of one site, then backfill locations; per-table counts."""
-    return run_merge(spark, data_dir, site, run_ts=run_ts).report()
+               run_ts: dt.datetime = DEFAULT_RUN_TS, run_dir: str | None = None) -> DataFrame:
+    """Merge every carried table of one site, then backfill locations; per-table counts.
+
+    The run folder also gets the reports on addresses, accounts, providers, enrolments, visits,
+    encounters, orders, observations and locations, each under ``reports/``.
+    """
+    res = run_merge(spark, data_dir, site, run_ts=run_ts, run_dir=run_dir)
+    try:
+        write_reports(res)
+        return res.report()
+    finally:
+        res.release()
 
 
 def merge_all_sites(spark: SparkSession, data_dir: str,
@@ -207,6 +221,8 @@ def remerge_site(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -
                             central=central)
     a = first.report().select("table_name", F.col("inserted").alias("inserted_first"))
     b = second.report().select("table_name", F.col("inserted").alias("inserted_second"))
+    first.release()
+    second.release()
     return a.join(b, "table_name")
 
 
@@ -270,109 +286,68 @@ def _present_rows(res: MergeResult, table: str, before: dict[str, DataFrame]) ->
 
 # ---------------------------------------------------------------- reports after a merge
 
-def _one_row(spark: SparkSession, values: dict, ddl: str) -> DataFrame:
-    return spark.createDataFrame([tuple(values.values())], ddl)
+def _report(spark: SparkSession, data_dir: str, site: str, name: str) -> DataFrame:
+    """One report, after a merge of only the tables that it needs."""
+    res = run_merge(spark, data_dir, site, until=REPORTS[name].table)
+    try:
+        return REPORTS[name].compute(res)
+    finally:
+        res.release()
 
 
 def report_addresses(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Live addresses attempted, re-keyed, merged addresses and persons holding them."""
-    res = run_merge(spark, data_dir, site)
-    src = res.site_rows("person_address")
-    attempted = src.filter(F.col("voided") == 0).count()
-    staged = res.steps["person_address"].staged
-    conflicts = staged.filter(F.col("_rekeyed")).count()
-    targets = res.crosswalks["person"].select(F.col("target_id").alias("_t")).distinct()
-    merged = res.central("person_address").join(targets, F.col("person_id") == F.col("_t"),
-                                                "left_semi")
-    agg = merged.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("person_id").alias("p")).first()
-    return _one_row(spark, {"a": attempted, "c": conflicts, "m": agg["n"], "p": agg["p"]},
-                    "attempted bigint, conflicts_resolved bigint, merged_addresses bigint, "
-                    "persons_with_address bigint")
+    return _report(spark, data_dir, site, "addresses")
 
 
 def report_preferred_addresses(spark: SparkSession, data_dir: str,
                                site: str = DEFAULT_SITE) -> DataFrame:
     """Merged persons holding more than one preferred address after the merge."""
-    res = run_merge(spark, data_dir, site)
-    targets = res.crosswalks["person"].select(F.col("target_id").alias("_t")).distinct()
-    addresses = res.central("person_address").join(
-        targets, F.col("person_id") == F.col("_t"), "left_semi")
-    return (addresses.groupBy(F.col("person_id").alias("new_person_id"))
-            .agg(F.count(F.when(F.col("preferred") == 1, F.lit(1))).cast("long")
-                 .alias("preferred_addresses"))
-            .filter(F.col("preferred_addresses") > 1))
+    return _report(spark, data_dir, site, "preferred_addresses")
 
 
 def report_users(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Site accounts of every status, and accounts tracked into central."""
-    res = run_merge(spark, data_dir, site)
-    return _one_row(spark, {"s": res.site_rows("user_account").count(),
-                            "m": res.crosswalks["user_tracking"].count()},
-                    "source_users bigint, merged_users bigint")
-
-
-def _coverage(res: MergeResult, table: str) -> tuple[int, int, int]:
-    """Source rows, rows with a crosswalk entry, rows without."""
-    key = KEYS[table]
-    src = res.site_rows(table).select(key)
-    xw = res.crosswalks[table].select(F.col("source_id").alias("_s"), F.lit(1).alias("_hit"))
-    row = (src.join(xw, F.col(key) == F.col("_s"), "left")
-           .agg(F.count(F.lit(1)).alias("n"), F.count("_hit").alias("m")).first())
-    return int(row["n"]), int(row["m"]), int(row["n"]) - int(row["m"])
+    return _report(spark, data_dir, site, "users")
 
 
 def report_providers(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Source providers, providers crosswalked by uuid, providers left unmerged."""
-    res = run_merge(spark, data_dir, site)
-    n, m, u = _coverage(res, "provider")
-    return _one_row(spark, {"n": n, "m": m, "u": u},
-                    "source_providers bigint, merged_providers bigint, unmerged_providers bigint")
+    return _report(spark, data_dir, site, "providers")
 
 
 def report_programs(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Source programme enrolments and enrolments crosswalked by uuid."""
-    res = run_merge(spark, data_dir, site)
-    n, m, _ = _coverage(res, "patient_program")
-    return _one_row(spark, {"n": n, "m": m}, "source_programs bigint, merged_programs bigint")
+    return _report(spark, data_dir, site, "programs")
 
 
 def report_visits(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Source visits, visits crosswalked by uuid, visits left unmigrated."""
-    res = run_merge(spark, data_dir, site)
-    n, m, u = _coverage(res, "visit")
-    return _one_row(spark, {"n": n, "m": m, "u": u},
-                    "source_visits bigint, migrated_visits bigint, unmigrated_visits bigint")
+    return _report(spark, data_dir, site, "visits")
 
 
 def report_encounters(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Source encounters, encounters crosswalked by uuid, encounters left unmigrated."""
-    res = run_merge(spark, data_dir, site)
-    n, m, u = _coverage(res, "encounter")
-    return _one_row(spark, {"n": n, "m": m, "u": u},
-                    "source_encounters bigint, migrated_encounters bigint, "
-                    "unmigrated_encounters bigint")
+    return _report(spark, data_dir, site, "encounters")
 
 
 def report_orders_obs(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Source, migrated and unmigrated orders and observations."""
-    res = run_merge(spark, data_dir, site)
-    on, om, ou = _coverage(res, "care_order")
-    bn, bm, bu = _coverage(res, "obs")
-    return _one_row(spark, {"a": on, "b": om, "c": ou, "d": bn, "e": bm, "f": bu},
-                    "source_orders bigint, migrated_orders bigint, unmigrated_orders bigint, "
-                    "source_obs bigint, migrated_obs bigint, unmigrated_obs bigint")
+    return _report(spark, data_dir, site, "orders_obs")
 
 
 def relink_obs_pointers(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Central observations present before the merge whose pointers the merge rewrote."""
-    res = run_merge(spark, data_dir, site)
+    res = run_merge(spark, data_dir, site, until="obs")
+    res.release()
     return res.steps["obs"].relink.select("obs_id", "obs_group_id", "previous_version")
 
 
 def relink_previous_orders(spark: SparkSession, data_dir: str,
                            site: str = DEFAULT_SITE) -> DataFrame:
     """Central orders present before the merge whose previous order the merge rewrote."""
-    res = run_merge(spark, data_dir, site)
+    res = run_merge(spark, data_dir, site, until="care_order")
+    res.release()
     return res.steps["care_order"].relink.select("order_id", "previous_order_id")
 
 
@@ -414,15 +389,4 @@ def report_location(spark: SparkSession, data_dir: str,
                     name: str = DEFAULT_LOCATION_NAME) -> DataFrame:
     """Central encounter, visit and obs rows at the default clinic after the backfill."""
     stacked = StackedTables(spark, data_dir)
-    default_id = lookup_location_id(stacked.central("facility"), name)
-    parts = []
-    for i, table in enumerate(("encounter", "visit", "obs")):
-        central = stacked.central(table).select("location_id")
-        n = (F.count(F.when(F.coalesce(F.col("location_id"), F.lit(default_id)) == default_id,
-                            F.lit(1)))
-             if default_id is not None else F.lit(0))
-        parts.append(central.agg(n.cast("long").alias("rows_at_location"))
-                     .select(F.lit(i).alias("_o"), F.lit(table).alias("table_name"),
-                             "rows_at_location"))
-    return reduce(DataFrame.unionByName, parts).orderBy("_o").drop("_o")
-
+    return rows_at_location(stacked.central, lookup_location_id(stacked.central("facility"), name))

@@ -23,7 +23,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows one window task numbers at most (for balanced keys), and the bucket cap.
+# There are as many buckets as shuffle partitions, or more if a bucket would get over
+# ROWS_PER_BUCKET rows (for balanced keys), up to MAX_BUCKETS.
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 4096
 
@@ -61,9 +62,10 @@ def assign_ids(rows: DataFrame, order_col: str, id_col: str, start: int,
     key = F.col(order_col)
     if n is None:
         n = int(rows.agg(F.count(F.lit(1)).alias("n")).first()["n"])
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(MAX_BUCKETS, max(tasks, math.ceil(n / max(1, rows_per_bucket))))
     bounds: list[int] = []
-    if buckets > 1:
+    if n and buckets > 1:
         fractions = [i / buckets for i in range(1, buckets)]
         q = rows.agg(F.percentile_approx(key, fractions, 10_000).alias("q")).first()["q"]
         bounds = sorted({int(v) for v in q})
@@ -82,11 +84,3 @@ def assign_ids(rows: DataFrame, order_col: str, id_col: str, start: int,
            .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_rank")).cast("long"))
            .drop("_bucket", "_rank", "_offset"))
     return out
-
-
-def allocate_after(rows: DataFrame, target: DataFrame, order_col: str, id_col: str,
-                   target_id: str | None = None,
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """``assign_ids`` starting above the highest ``target_id`` of ``target``."""
-    start = max_value(target, target_id or id_col)
-    return assign_ids(rows, order_col, id_col, start, rows_per_bucket)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitefold.functions.exprs import normalised
@@ -52,11 +52,6 @@ def ensure_column(df: DataFrame, name: str, data_type: str, after: str | None =
     return df.select(*[F.col(c) for c in cols[:pos]], new, *[F.col(c) for c in cols[pos:]])
 
 
-def conform_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Project to the target's column order."""
-    return df.select(*[F.col(c) for c in columns])
-
-
 # ---------------------------------------------------------------- key rewrites
 
 def _xw(xw: DataFrame, column: str) -> DataFrame:
@@ -100,13 +95,13 @@ def remap_guarded(df: DataFrame, column: str, source_parent_keys: DataFrame,
     key names no parent and is dropped too.
     """
     keys = source_parent_keys.select(F.col(source_parent_keys.columns[0]).alias(f"_pk_{column}"))
-    present = df.join(keys.distinct(), F.col(column) == F.col(f"_pk_{column}"), "left_semi")
+    present = df.join(keys, F.col(column) == F.col(f"_pk_{column}"), "left_semi")
     return remap_optional(present, column, xw)
 
 
 def new_rows(df: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose key is absent from ``target``; rows with a NULL key always pass."""
-    t = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
+    t = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
     cond = None
     for k in keys:
         c = F.col(k) == F.col(f"_t_{k}")
@@ -174,17 +169,3 @@ def person_map(site_persons: DataFrame, central_persons: DataFrame, site: str) -
                             F.col("uuid").alias("source_uuid"))
     return (s.join(origin, s["source_id"] == origin["person_id2"], "inner")
             .select("source_id", "target_id", "source_uuid"))
-
-
-def remap_by_natural_key(df: DataFrame, column: str, source_parent: DataFrame,
-                         parent_key: str, merged_parent: DataFrame) -> DataFrame:
-    """Rewrite a key with no stored crosswalk: source id -> uuid -> central id (required)."""
-    xw = crosswalk_by_uuid(source_parent, parent_key, merged_parent, parent_key)
-    return remap_required(df, column, xw)
-
-
-def with_status(xw: DataFrame, site: str, status: str | Column) -> DataFrame:
-    """Crosswalk rows in the stored layout ``site, source_id, target_id, source_uuid, merge_status``."""
-    st = F.lit(status) if isinstance(status, str) else status
-    return xw.select(F.lit(site).alias("site"), "source_id", "target_id", "source_uuid",
-                     st.alias("merge_status"))

@@ -166,6 +166,7 @@ class MergeResult:
     run_ts: dt.datetime
     central_before: CentralInput
     site_table: Callable[[str], DataFrame]
+    release: Callable[[], None]       # frees the site rows kept for the run
     steps: dict[str, StepResult] = field(default_factory=dict)
     crosswalks: dict[str, DataFrame] = field(default_factory=dict)
     central_after: dict[str, DataFrame] = field(default_factory=dict)
@@ -263,7 +264,8 @@ class SiteMerge:
         self.crosswalk_dir = (crosswalk_dir or f"{self.run_dir}/crosswalks").rstrip("/")
         self._site_cache: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
-        self.result = MergeResult(spark, site, self.run_dir, run_ts, central, self.source)
+        self.result = MergeResult(spark, site, self.run_dir, run_ts, central, self.source,
+                                  self.release)
 
     # -- inputs
     def source(self, table: str) -> DataFrame:
@@ -363,9 +365,9 @@ class SiteMerge:
             self._finish()
         return self.result
 
-    def run_until(self, table: str) -> MergeResult:
-        """Merge ``table`` and the tables it depends on (no final snapshot)."""
-        self._run_steps(self.ancestors(table))
+    def run_until(self, *tables: str) -> MergeResult:
+        """Merge ``tables`` and those they depend on (no final snapshot)."""
+        self._run_steps(set().union(*map(self.ancestors, tables)))
         return self.result
 
     # -- resumption
@@ -389,12 +391,13 @@ class SiteMerge:
                 crosswalk_schema(spec.crosswalk)).drop("site")
 
     # -- one table
-    def _central_index(self, spec: TableSpec) -> DataFrame:
+    def _central_index(self, spec: TableSpec, src: DataFrame) -> DataFrame:
         """The central columns a step looks up (key, uuid, owner and pointer columns).
 
-        Kept for the step: the skip test, re-keying, the id maximum, the
-        crosswalk and the relinks all read it, and it is far narrower than the
-        table.
+        Kept for the step: the skip test, re-keying, the crosswalk and the
+        relinks all read it. Where they go by uuid alone, it holds only rows
+        whose uuid the site has, so central is searched once and one site's
+        share of it is kept.
         """
         central = self.result.central_before.lookup(spec.name)
         wanted = [spec.key, "uuid", spec.owner, *spec.content_columns, *spec.self_refs,
@@ -405,11 +408,15 @@ class SiteMerge:
         for c in wanted:
             if c and c in central.columns and c not in cols:
                 cols.append(c)
-        return central.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+        index = central.select(*cols)
+        if spec.skip == SKIP_UUID and not spec.rekey_uuid and spec.name != "user_account":
+            at_site = src.select(F.col("uuid").alias("_site_uuid"))
+            index = index.join(at_site, F.col("uuid") == F.col("_site_uuid"), "left_semi")
+        return index.persist(StorageLevel.MEMORY_AND_DISK)
 
     def _merge_table(self, spec: TableSpec) -> StepResult:
         src = self.source(spec.name)
-        central = self._central_index(spec)
+        central = self._central_index(spec, src)
         try:
             return self._merge_with(spec, src, central)
         finally:
@@ -463,7 +470,8 @@ class SiteMerge:
             cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
             # One job for the candidate count and the central maximum.
             stats = (cand.agg(F.count(F.lit(1)).alias("n"))
-                     .crossJoin(central.agg(F.max(spec.key).alias("m"))).first())
+                     .crossJoin(self.result.central_before.lookup(spec.name)
+                                .agg(F.max(spec.key).alias("m"))).first())
             start = int(stats["m"] or 0)
             n_new = int(stats["n"])
             numbered = assign_ids(cand, "_source_id", spec.key, start, self.rows_per_bucket,
@@ -497,16 +505,14 @@ class SiteMerge:
         if spec.skip == SKIP_ORIGIN:
             id_col, site_col = spec.stamp_origin
             merged = (central.filter(F.col(site_col) == F.lit(self.site))
-                      .select(F.col(id_col).alias("_merged_id")).distinct())
+                      .select(F.col(id_col).alias("_merged_id")))
             return cand.join(merged, F.col("_source_id") == F.col("_merged_id"), "left_anti")
         if spec.skip == SKIP_OWNER_UUID:
             owner = spec.owner
             cand = cand.withColumn("_derived", derived_uuid(self.site, spec.name, "uuid"))
-            held = central.select(F.col(owner).alias("_o"), F.col("uuid").alias("_u")).distinct()
-            cand = cand.join(held, (F.col(owner) == F.col("_o")) & (F.col("uuid") == F.col("_u")),
-                             "left_anti")
-            return cand.join(held, (F.col(owner) == F.col("_o"))
-                             & (F.col("_derived") == F.col("_u")), "left_anti")
+            held = central.select(F.col(owner).alias("_o"), F.col("uuid").alias("_u"))
+            same = (F.col("uuid") == F.col("_u")) | (F.col("_derived") == F.col("_u"))
+            return cand.join(held, (F.col(owner) == F.col("_o")) & same, "left_anti")
         raise ValueError(f"unknown skip rule {spec.skip}")
 
     def _rekey(self, spec: TableSpec, cand: DataFrame, central: DataFrame) -> DataFrame:
@@ -516,7 +522,9 @@ class SiteMerge:
         rekey = F.col("_clash")
         if spec.content_columns:
             owner = spec.owner
-            tuples = (central.select(F.col(owner).alias("_co"),
+            mapped = self.xw(spec.foreign_keys[0].crosswalk).select("target_id")
+            owned = central.join(mapped, F.col(owner) == F.col("target_id"), "left_semi")
+            tuples = (owned.select(F.col(owner).alias("_co"),
                                      *[F.col(c).alias(f"_c_{c}") for c in spec.content_columns])
                       .distinct().withColumn("_dup", F.lit(True)))
             cond = F.col(owner) == F.col("_co")
@@ -739,12 +747,12 @@ def merge_site(spark: SparkSession, stacked: StackedTables, site: str, run_dir:
                central: CentralInput | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS,
                specs: Sequence[TableSpec] = CLINICAL,
                default_location: str | None = DEFAULT_LOCATION_NAME,
-               stop_after: str | None = None, until: str | None = None,
+               stop_after: str | None = None, until: str | Sequence[str] | None = None,
                rows_per_bucket: int = ROWS_PER_BUCKET) -> MergeResult:
     """Merge one site of ``stacked`` into ``central`` (the stacked central rows by default)."""
     central = central or CentralInput.from_stacked(stacked, specs)
     job = SiteMerge(spark, lambda t: stacked.site(t, site), central, site, run_dir, run_ts,
                     specs, default_location, rows_per_bucket)
     if until:
-        return job.run_until(until)
+        return job.run_until(*([until] if isinstance(until, str) else until))
     return job.run(stop_after=stop_after)

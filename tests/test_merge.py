@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitefold.jobs import merge_sql, merging
-from sitefold.plans.merge import CentralInput, MergeStopped, merge_site
-from sitefold.plans.specs import CLINICAL
+from sitefold.jobs.reports import REPORTS
+from sitefold.plans.merge import CentralInput, MergeStopped, lookup_location_id, merge_site
+from sitefold.plans.specs import CLINICAL, DEFAULT_LOCATION_NAME
 from sitefold.session import new_run_dir
 from sitefold.sources.tables import SCHEMAS, StackedTables, schema_of
 from tests.conftest import rows_of, same_bag, sql_rows
@@ -196,3 +197,17 @@ REPORT_JOBS = ["crosswalk_person", "crosswalk_patient", "user_tracking", "crossw
 def test_job_matches_sql(spark, sf001, name):
     got = getattr(merging, name)(spark, sf001)
     assert same_bag(rows_of(got), sql_rows(sf001, merge_sql.statements()[name]))
+
+
+def test_site_merge_writes_its_reports(spark, sf001, tmp_path):
+    merging.merge_site(spark, sf001, run_dir=str(tmp_path))
+    for name in REPORTS.keys() - {"location"}:
+        got = rows_of(spark.read.parquet(str(tmp_path / "reports" / name)))
+        assert same_bag(got, sql_rows(sf001, merge_sql.statements()[f"report_{name}"])), name
+    after = {r["table_name"]: r["rows_at_location"]
+             for r in spark.read.parquet(str(tmp_path / "reports" / "location")).collect()}
+    facility = StackedTables(spark, sf001).central("facility")
+    default = lookup_location_id(facility, DEFAULT_LOCATION_NAME)
+    for table in ("encounter", "visit", "obs"):
+        central = spark.read.parquet(str(tmp_path / "central" / table))
+        assert after[table] == central.filter(F.col("location_id") == default).count()
