@@ -13,6 +13,7 @@ import tempfile
 import pytest
 from pyspark.sql.types import StructType
 
+from sitefold.jobs.extended import coverage_counts
 from sitefold.plans.merge import merge_site
 from sitefold.plans.specs import EXTENDED
 from sitefold.session import new_run_dir
@@ -239,6 +240,12 @@ def test_risk_scores_and_manifests(merged):
         ("lo-1", 4, 1)]
 
 
+def test_inserted_risk_scores_without_source_uuid_count_as_migrated(merged):
+    _, res = merged
+    assert [tuple(r) for r in coverage_counts(res, ("patient_risk_score",)).collect()] == [
+        ("patient_risk_score", 2, 2, 0)]
+
+
 def test_remerge_adds_only_null_keyed_risk_scores(spark, merged):
     from sitefold.plans.merge import CentralInput
     st, res = merged
