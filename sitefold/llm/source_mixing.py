@@ -26,7 +26,7 @@ from sitefold.llm.storage import cut, stored
 def _traits(text: Column, words: Column, tokens: Column) -> Column:
     """Coarse steps of mean word length, share of distinct words and share of symbols."""
     size = F.greatest(tokens, F.lit(1))
-    symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>!", ""))
+    symbols = F.regexp_count(text, F.lit("[#*$%&|<>!]"))
     steps = {"length": F.floor(2 * F.length(text) / size), "distinct": F.least(F.floor(16 * F.size(words) / size), F.lit(4)),
              "symbols": F.least(F.floor(8 * symbols / size), F.lit(4))}
     return F.array(*(F.concat(F.lit(f"\t{name} "), step.cast("string")) for name, step in steps.items()))
