@@ -10,13 +10,13 @@ documents, and only these sums, one number per domain, reach the driver.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,35 +44,36 @@ def read_evidence(texts: DataFrame) -> DataFrame:
 
 
 class Classifier(NamedTuple):
-    """Log-linear: each domain's starting value and what each telling word adds to it."""
+    """Log-linear in the telling words that a document has; without words, domains are equally likely."""
 
     domains: list[str]
-    start: list[float]
-    weights: dict[str, list[float]]
+    seen: list[bool]  # whether any labelled document belongs to the domain
+    words: CountVectorizerModel | None = None
+    model: LogisticRegressionModel | None = None
 
     def add_posteriors(self, rows: DataFrame) -> DataFrame:
         """``rows`` with ``posteriors`` in place of ``evidence``; each step is computed once per row."""
-        if not self.weights:
-            total = sum(math.exp(s) for s in self.start)
-            return rows.withColumn("posteriors", F.array(*(F.lit(math.exp(s) / total) for s in self.start))).drop("evidence")
-        values = F.create_map(*(x for w, v in self.weights.items() for x in (F.lit(w), F.array(*map(F.lit, v)))))
-        found = F.array_intersect("evidence", F.array(*map(F.lit, self.weights)))
-        sums = F.aggregate("hits", F.array(*map(F.lit, self.start)),
-                           lambda state, w: F.zip_with(state, values[w], lambda a, b: a + b))
-        return (rows.withColumn("hits", found).withColumn("sums", sums).withColumn("most", F.array_max("sums"))
-                # against overflow, and so that no probability is exactly 0
+        if self.words:
+            rows = self.model.transform(self.words.transform(rows)).withColumn("margins", vector_to_array("margins"))
+        else:
+            rows = rows.withColumn("margins", F.array(*(F.lit(0.0) for _ in self.domains)))
+        sums = F.array(*(F.get("margins", F.lit(k)) if s else F.lit(None).cast("double") for k, s in enumerate(self.seen)))
+        return (rows.withColumn("sums", sums).withColumn("most", F.array_max("sums"))
+                # Against overflow, and so that no probability is exactly 0. A domain that no labelled document
+                # belongs to has no sum; it is next to impossible.
                 .withColumn("powers", F.transform("sums", lambda x: F.exp(F.greatest(x - F.col("most"), F.lit(-30.0)))))
                 .withColumn("total", F.aggregate("powers", F.lit(0.0), lambda a, b: a + b))
                 .withColumn("posteriors", F.transform("powers", lambda x: x / F.col("total")))
-                .drop("evidence", "hits", "sums", "most", "powers", "total"))
+                .drop("evidence", "hits", "margins", "sums", "most", "powers", "total"))
 
 
 def learn_domains(texts: DataFrame, labels: DataFrame, domains: Mapping[str, str], id_column: str,
-                  max_rows: int = 20_000, telling: int = 100) -> Classifier:
+                  max_rows: int = 20_000) -> Classifier:
     """A classifier from at most ``max_rows`` labelled documents, taken by a hash of their id.
 
-    ``domains`` maps each name to an SQL condition on ``labels``; the first one that holds counts. Of all
-    words, the ``telling`` ones that tell most about the domain are used.
+    ``domains`` maps each name to an SQL condition on ``labels``; the first one that holds counts. All
+    words that tell about the domain more than chance would are used: few documents of a rare domain or
+    language share its most telling words.
     """
     names = list(domains)
     domain = F.lit(None).cast("int")
@@ -88,7 +89,7 @@ def learn_domains(texts: DataFrame, labels: DataFrame, domains: Mapping[str, str
     rows = [sizes.get(k, 0) for k in range(len(names))]
     total = sum(rows)
     if not total:
-        return Classifier(names, [0.0] * len(names), {})
+        return Classifier(names, [True] * len(names))
     counts = [F.sum((F.col("domain") == k).cast("long")).alias(f"n{k}") for k in range(len(names))]
     words = (sample.select("domain", F.explode("evidence").alias("word")).groupBy("word").agg(*counts))
     all_ = sum((F.col(f"n{k}") for k in range(len(names))), F.lit(0))
@@ -100,22 +101,15 @@ def learn_domains(texts: DataFrame, labels: DataFrame, domains: Mapping[str, str
     tells = sum((surprise(F.col(f"n{k}"), all_ * rows[k] / total)
                  + surprise(rows[k] - F.col(f"n{k}"), (total - all_) * rows[k] / total)
                  for k in range(len(names)) if rows[k]), F.lit(0.0))
-    best = words.withColumn("tells", tells).filter("tells > 5").orderBy(F.desc("tells"), "word").limit(telling).collect()
-    # a domain that no labelled document belongs to is next to impossible
-    nothing = [-30.0 if not n else 0.0 for n in rows]
-    if not best or sum(1 for n in rows if n) < 2:
-        return Classifier(names, nothing, {})
-    words = [row["word"] for row in best]
-    hits = F.array_intersect("evidence", F.array(*map(F.lit, words)))
-    present = F.transform(F.array(*map(F.lit, words)), lambda w: F.array_contains("hits", w).cast("double"))
-    # stored, or Spark would find the hits anew for every word
-    features = (cut(sample.select("domain", hits.alias("hits")).coalesce(4))
-                .select(F.col("domain").cast("double").alias("label"), array_to_vector(present).alias("features")))
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30).fit(features)
-    weights, start = model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
-    start = [s if n else -30.0 for s, n in zip(start, rows, strict=False)] + nothing[len(start):]
-    weights += [[0.0] * len(words) for _ in names[len(weights):]]
-    return Classifier(names, start, {w: [row[j] for row in weights] for j, w in enumerate(words)})
+    best = words.withColumn("tells", tells).filter("tells > 5").orderBy(F.desc("tells"), "word").select("word").collect()
+    seen = [n > 0 for n in rows]
+    if not best or sum(seen) < 2:
+        return Classifier(names, seen)
+    presence = CountVectorizerModel.from_vocabulary([r["word"] for r in best], "evidence", "hits", binary=True)
+    features = presence.transform(sample.coalesce(4)).select(F.col("domain").cast("double").alias("label"), "hits")
+    model = LogisticRegression(featuresCol="hits", rawPredictionCol="margins", probabilityCol="", predictionCol="",
+                               family="multinomial", regParam=1e-3, maxIter=30).fit(features)
+    return Classifier(names, seen, presence, model)
 
 
 def fit_rates(members: DataFrame, shares: list[float], main: int, tolerance: float = 1e-4,

@@ -200,6 +200,19 @@ def test_mixing_reaches_the_shares(spark, documents):
     assert right > 0.95 * len(held_out)
 
 
+def test_mixing_finds_rude_text_of_a_rare_language(spark, documents):
+    rng = random.Random(6)
+    prose = lambda: " ".join(f"w{rng.randrange(300)}" for _ in range(30))
+    common = " ".join(f"rude{k}" for k in range(120))  # made up: each tells more than the rare word
+    kinds = ["", "", "", common, "", "", "", "", "", "grob"]
+    texts = [f"{prose()} {kinds[i // 2 % 10]}" for i in range(600)]
+    labels = spark.createDataFrame([(i, int(kinds[i // 2 % 10] != "")) for i in range(0, 600, 2)], "doc_id long, toxic int")
+    mixed = mix_domains(documents(texts), labels, {"bad": "toxic = 1", "good": "toxic = 0"},
+                        {"bad": 0.05, "good": 0.95}, "good").collect()
+    rare = [r.posteriors[0] > 0.5 for r in mixed if r.doc_id % 2 and kinds[r.doc_id // 2 % 10] == "grob"]
+    assert len(rare) == 30 and sum(rare) > 25
+
+
 def test_mixing_without_labels_keeps_everything(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     mixed = mix_domains(documents(["a b", "c"]), labels, {"bad": "toxic = 1", "good": "toxic = 0"},
