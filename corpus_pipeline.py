@@ -30,7 +30,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without later copies of runs of lines; one that loses all its lines goes."""
+    """Documents without later copies of runs of lines and of long lines; one that loses all its lines goes."""
     cleaned = delete_repeated_lines(docs).filter("size(gone) < n_lines or n_lines = 0")
     renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(*(renewed[c].alias(c) if c in renewed else F.col("row")[c].alias(c) for c in docs.columns))

@@ -94,7 +94,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without later copies of two and more lines in a row."""
+    """Every document without later copies of two and more lines in a row, or of one long line."""
     return (delete_repeated_lines(table(spark, data_dir, "documents"))
             .select("row.doc_id", "n_lines", F.size("gone").cast("long").alias("n_removed"), "gone",
                     F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")))

@@ -110,6 +110,16 @@ def test_repeated_lines(documents, least):
         assert r.text == (r.row.text if not r.gone else "\n".join(x for i, x in enumerate(own) if i not in set(r.gone)))
 
 
+def test_a_long_repeated_line_counts_alone(documents):
+    line = lambda n: " ".join(f"w{k}" for k in range(n))
+    texts = [line(51), f"head\n  {line(51)}\nend", f"top\n{line(51)}\nlast", line(51), line(50), line(50),
+             f"{line(60)}\nx\n{line(60)}", f"{line(60)}\nx"]
+    rows = {r.row.doc_id: (r.gone, r.text) for r in delete_repeated_lines(documents(texts)).collect()}
+    # the indented line differs from the others; two lines in a row go together
+    assert rows == {0: ([], texts[0]), 1: ([], texts[1]), 2: ([1], "top\nlast"), 3: ([0], ""), 4: ([], texts[4]),
+                    5: ([], texts[5]), 6: ([2], f"{line(60)}\nx"), 7: ([0, 1], "")}
+
+
 def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
