@@ -38,7 +38,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of every group of similar ones."""
-    first = link_documents(docs).filter("component_id = doc_id").select(F.col("doc_id").alias("_first")).distinct()
+    first = link_documents(docs, length=5, percent=80).filter("component_id = doc_id").select(F.col("doc_id").alias("_first")).distinct()
     return docs.join(stored(first, "first"), F.col("doc_id") == F.col("_first"), "left_semi").dropDuplicates(["doc_id"])
 
 
