@@ -1,7 +1,8 @@
 """From raw documents to training sequences: the corpus stages in their order.
 
 Every stage takes the session, the documents that its predecessor kept, and the data folder. All but
-the last return documents with the columns they came with.
+the last return documents with the columns they came with. Documents are told apart by id and text:
+ids may be null, and different texts may share one.
 """
 
 from __future__ import annotations
@@ -22,11 +23,19 @@ DOMAINS = {"toxic": "toxic = 1", "other": "toxic = 0"}
 SHARES = {"toxic": 0.02, "other": 0.98}
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a hash of id and text."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the fixed and the learned quality rules keep."""
-    judged = judge_quality(docs, table(spark, data_dir, "labels"))
-    kept = stored(judged.filter("kept").select(F.col("doc_id").alias("_kept")).distinct(), "kept")
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    keyed = _keyed(docs)
+    texts = keyed.select(F.col("_row").alias("doc_id"), "text")
+    labels = (table(spark, data_dir, "labels").join(keyed.select("doc_id", "_row"), "doc_id")
+              .select(F.col("_row").alias("doc_id"), "quality"))
+    kept = judge_quality(texts, labels).filter("kept").select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(stored(kept, "kept"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,16 +46,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of similar ones."""
-    first = link_documents(docs, length=5, percent=80).filter("component_id = doc_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(stored(first, "first"), F.col("doc_id") == F.col("_first"), "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of every group of similar ones; one without an id comes last."""
+    keyed = _keyed(docs)
+    groups = link_documents(keyed, length=5, percent=80, id_column="_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (groups.join(keyed.select("_row", "doc_id").distinct(), "_row")
+             .groupBy("component_id").agg(F.min_by("_row", order).alias("_row")).select("_row"))
+    return keyed.join(stored(first, "first"), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the target shares of their domains want them."""
     rates = mix_domains(docs, table(spark, data_dir, "labels"), DOMAINS, SHARES, "other")
-    copies = rates.filter("copies > 0").select(F.col("doc_id").alias("_doc"), "copies").dropDuplicates(["_doc"])
-    return (docs.join(stored(copies, "copies"), F.col("doc_id") == F.col("_doc"))
+    copies = rates.filter("copies > 0").select(F.col("key").alias("_row"), "copies").dropDuplicates(["_row"])
+    return (_keyed(docs).join(stored(copies, "copies"), "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
 
 
