@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +20,46 @@ from pyspark.sql import DataFrame
 
 from sitefold.llm.words import slices
 
-# Notices as they stand in documents, with their usual variants. Names follow the SPDX list.
+_BSD_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that "
+    "the following conditions are met {0-1} redistributions of source code must retain the above copyright notice "
+    "this list of conditions and the following disclaimer {0-1} redistributions in binary form must reproduce the "
+    "above copyright notice this list of conditions and the following disclaimer in the documentation and or other "
+    "materials provided with the distribution ")
+_BSD_NAMES = (
+    "{0-1} neither the name of {1-20} nor the names of {0-2} contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission ")
+_BSD_DISCLAIMER = (
+    "this software is provided by {3-24} and any express or implied warranties including but not limited to the "
+    "implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall "
+    "{1-20} be liable for any direct indirect incidental special exemplary or consequential damages including but "
+    "not limited to procurement of substitute goods or services loss of use data or profits or business interruption "
+    "however caused and on any theory of liability whether in contract strict liability or tort including negligence "
+    "or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage")
+_GPL = ("[licensed] under the [terms of the] gnu general public license [as published by the free software foundation] "
+        "[either] version {} [of the license] [or {{0-4}} later version]")
+
+# Notices and whole licences as they stand in documents, with their usual variants. Names follow the SPDX
+# list. Whole ones go to their last mandatory word: an added or missing condition makes another licence.
 NOTICES = {
     "apache-2.0": "licensed under the apache license version 2 0 [the license]",
-    "gpl-3.0": "licensed under the gnu general public license version 3 [or {0-4} later version]",
-    "gpl-2.0": "licensed under the gnu general public license version 2 [or {0-4} later version]",
+    "gpl-3.0": _GPL.format(3),
+    "gpl-2.0": _GPL.format(2),
     "mit": "[released] [licensed] [distributed] under the [terms of the] mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this "
-                "{1-12} to deal in {1-3} without restriction",
-    "bsd-3-clause": "neither the name of {1-12} nor the names of its contributors may be used to "
-                    "endorse or promote products derived from this software without specific prior "
-                    "written permission",
-    "bsd-2-clause": "redistributions of source code must retain the above copyright notice this list "
-                    "of conditions and the following disclaimer [redistributions in binary form]",
+    # {1-1} and {2-2}: words in quotation marks, which may be typographic ones
+    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+                "associated documentation files the {1-1} to deal in the software without restriction including "
+                "without limitation the rights to use copy modify merge publish distribute [sublicense] [sub license] "
+                "and or sell copies of the software and to permit persons to whom the software is furnished to do so "
+                "subject to the following conditions the above copyright notice and this permission notice [including "
+                "the next paragraph] shall be included in all copies or substantial portions of the software the "
+                "software is provided {2-2} without warranty of any kind express or implied including but not limited "
+                "to the warranties of merchantability fitness for a particular purpose and [noninfringement] [non "
+                "infringement] in no event shall {1-20} be liable for any claim damages or other liability whether in "
+                "an action of contract tort or otherwise arising from out of or in connection with the software or the "
+                "use or other dealings in the software",
+    "bsd-3-clause": _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
+    "bsd-2-clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
     "cc-by-4.0": "licensed under [a] [the] [creative commons] cc by 4 0",
     "cc-by-nc-4.0": "licensed under [a] [the] [creative commons] cc by nc 4 0",
     "cc-by-sa-4.0": "licensed under [a] [the] [creative commons] cc by sa 4 0",
@@ -102,9 +129,23 @@ class Automaton:
         return found
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES,
-                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every place in ``docs`` that a template accepts.
+def outermost(found: list[tuple[int, str, int]], phrases: Collection[str] = ()) -> list[tuple[int, str, int]]:
+    """Places (start, label, end) that lie in no longer one; those of ``phrases`` all stay and hide nothing."""
+    kept, widest = [], (-1, -1)
+    for start, label, end in sorted(found, key=lambda p: (p[0], -p[2])):
+        if label in phrases:
+            kept.append((start, label, end))
+        elif end > widest[1] or (start, end) == widest:
+            kept.append((start, label, end))
+            widest = (start, end)
+    return sorted(kept)
+
+
+def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_column: str = "doc_id",
+                  text_column: str = "text", phrases: Collection[str] = ()) -> DataFrame:
+    """Every place in ``docs`` that a template accepts and that lies in no longer one.
+
+    Labels in ``phrases`` count wherever they occur, inside longer places as well.
 
     Returns per document its id, ``n_words``, ``places`` (label and word range, in order of start
     and label; ends are exclusive) and ``score``, the share of the words that lie in such places.
@@ -126,7 +167,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES,
                 for start in starts[word]:
                     if (end := automaton.match(words, start)) > 0:
                         found.append((start, label, end))
-        found.sort()
+        found = outermost(found, phrases)
         covered = at = 0
         for start, _, end in found:
             covered += max(0, end - max(at, start))

@@ -39,7 +39,7 @@ def tokenizer_file() -> str:
 
 def license_wording(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices of every document, with the share of its words they cover."""
-    found = find_licenses(table(spark, data_dir, "documents"), NOTICES | LICENSE_PHRASES)
+    found = find_licenses(table(spark, data_dir, "documents"), NOTICES | LICENSE_PHRASES, phrases=list(LICENSE_PHRASES))
     phrases = F.filter("places", lambda p: p["label"].isin(*LICENSE_PHRASES))
     names = lambda places: F.array_join(F.sort_array(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
     starts = F.transform(phrases, lambda p: p["start"])
