@@ -214,7 +214,7 @@ def test_mixing_finds_rude_text_of_a_rare_language(spark, documents):
     rng = random.Random(6)
     prose = lambda: " ".join(f"w{rng.randrange(300)}" for _ in range(30))
     common = " ".join(f"rude{k}" for k in range(120))  # made up: each tells more than the rare word
-    kinds = ["", "", "", common, "", "", "", "", "", "grob"]
+    kinds = ["", common, "", common, "", "", "", "", "", "grob"]
     texts = [f"{prose()} {kinds[i // 2 % 10]}" for i in range(600)]
     labels = spark.createDataFrame([(i, int(kinds[i // 2 % 10] != "")) for i in range(0, 600, 2)], "doc_id long, toxic int")
     mixed = mix_domains(documents(texts), labels, {"bad": "toxic = 1", "good": "toxic = 0"},
