@@ -29,7 +29,7 @@ from sitefold.plans.merge import (
 )
 from sitefold.plans.specs import CLINICAL, DEFAULT_LOCATION_NAME, SPECS
 from sitefold.session import new_run_dir
-from sitefold.sources.tables import KEYS, StackedTables
+from sitefold.sources.tables import STACKED_TABLES, StackedTables
 
 DEFAULT_SITE = "f0001"
 
@@ -189,7 +189,7 @@ def merge_all_sites(spark: SparkSession, data_dir: str,
     central = base
     pending: list[MergeResult] = []
     reports = []
-    sites = stacked.site_codes(KEYS.keys() - {"facility"})
+    sites = stacked.site_codes(STACKED_TABLES)
     for i, site in enumerate(sites):
         last = i == len(sites) - 1
         # The first snapshot also drops exact repeats of the input once, so later

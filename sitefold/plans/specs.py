@@ -172,8 +172,8 @@ CLINICAL: tuple[TableSpec, ...] = (
 
 SPECS: dict[str, TableSpec] = {s.name: s for s in CLINICAL}
 
-# Tables the bundled extracts do not carry. Their columns are taken from the
-# site table as it is; the specs state only keys, foreign keys and rules.
+# The other tables of the schema. Their columns are taken from the site table as
+# it is; the specs state only keys, foreign keys and rules.
 USER_ROLE = TableSpec(
     name="user_role", key=None, columns=("user_id", "role"),
     foreign_keys=(ForeignKey("user_id", "user_tracking"),),
@@ -258,6 +258,18 @@ LAB_MANIFEST_ORDER = TableSpec(
     foreign_keys=(ForeignKey("manifest_id", "lab_manifest", NATURAL, "lab_manifest", "id"),
                   ForeignKey("order_id", "care_order", GUARDED, "care_order", "order_id")))
 
+# Tables that finish a site merge: they hang on the carried ones.
+LINKED: tuple[TableSpec, ...] = (
+    PATIENT_IDENTIFIER, PATIENT_APPOINTMENT, ENCOUNTER_PROVIDER, DRUG_ORDER,
+)
+
+# The rest of the schema, merged last.
+REMAINING: tuple[TableSpec, ...] = (
+    USER_ROLE, PROVIDER_ATTRIBUTE, APPOINTMENT_PROVIDER, APPOINTMENT_AUDIT, VISIT_ATTRIBUTE,
+    ORDER_GROUP, RELATIONSHIP, PATIENT_CONTACT, CLIENT_TRACE, RISK_SCORE, LAB_MANIFEST,
+    LAB_MANIFEST_ORDER,
+)
+
 # Every table, parents first: the carried eleven plus the rest of the schema.
 EXTENDED: tuple[TableSpec, ...] = (
     PERSON, USER_ACCOUNT, USER_ROLE, PROVIDER, PROVIDER_ATTRIBUTE, PATIENT, PATIENT_PROGRAM,

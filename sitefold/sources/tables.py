@@ -82,8 +82,32 @@ SCHEMAS: dict[str, str] = {
         "value_numeric double, value_datetime timestamp_ntz, value_text string, "
         "comments string, status string, interpretation string, uuid string, "
         f"creator bigint, date_created timestamp_ntz, {_VOID}"),
+    "patient_identifier": (
+        "patient_identifier_id bigint, db string, patient_id bigint, patient_program_id bigint, "
+        "identifier string, identifier_type bigint, preferred int, location_id bigint, "
+        f"uuid string, {_AUDIT}, {_VOID}"),
+    "patient_appointment": (
+        "patient_appointment_id bigint, db string, patient_id bigint, provider_id bigint, "
+        "appointment_number string, start_date_time timestamp_ntz, end_date_time timestamp_ntz, "
+        "appointment_service_id bigint, appointment_service_type_id bigint, status string, "
+        "location_id bigint, appointment_kind string, comments string, "
+        "related_appointment_id bigint, tele_health_video_link string, "
+        "date_honored timestamp_ntz, priority string, date_appointment_scheduled timestamp_ntz, "
+        f"uuid string, {_AUDIT}, {_VOID}"),
+    "encounter_provider": (
+        "encounter_provider_id bigint, db string, encounter_id bigint, provider_id bigint, "
+        f"encounter_role_id bigint, uuid string, {_AUDIT}, {_VOID}"),
+    "drug_order": (
+        "order_id bigint, db string, drug_inventory_id bigint, dose double, as_needed int, "
+        "dosing_type string, quantity double, as_needed_condition string, num_refills bigint, "
+        "dosing_instructions string, duration bigint, duration_units bigint, "
+        "quantity_units bigint, route bigint, dose_units bigint, frequency bigint, "
+        "brand_name string, dispense_as_written int, drug_non_coded string"),
 }
 
+# Tables that hang on the others and merge after them.
+LINKED_TABLES = ("patient_identifier", "patient_appointment", "encounter_provider", "drug_order")
+
 # Primary key of each stacked table (within one database).
 KEYS: dict[str, str] = {
     "facility": "location_id",
@@ -98,9 +122,14 @@ KEYS: dict[str, str] = {
     "encounter": "encounter_id",
     "care_order": "order_id",
     "obs": "obs_id",
+    "patient_identifier": "patient_identifier_id",
+    "patient_appointment": "patient_appointment_id",
+    "encounter_provider": "encounter_provider_id",
+    "drug_order": "order_id",
 }
 
-STACKED_TABLES = tuple(t for t in SCHEMAS if t != "facility")
+# The tables of a site's monthly extract.
+STACKED_TABLES = tuple(t for t in SCHEMAS if t != "facility" and t not in LINKED_TABLES)
 
 
 def schema_of(table: str) -> StructType:

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from sitefold.sources.tables import STACKED_TABLES
+from sitefold.sources.tables import LINKED_TABLES, STACKED_TABLES
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +51,7 @@ def sf0001(data_root) -> str:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with one view per stacked table of ``data_dir``."""
     con = duckdb.connect()
-    for t in STACKED_TABLES + ("facility",):
+    for t in STACKED_TABLES + LINKED_TABLES + ("facility",):
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
