@@ -27,7 +27,7 @@ from sitefold.plans.merge import (
     lookup_location_id,
     merge_site as run_site_merge,
 )
-from sitefold.plans.specs import CLINICAL, DEFAULT_LOCATION_NAME, SPECS
+from sitefold.plans.specs import CLINICAL, DEFAULT_LOCATION_NAME, LINKED, SPECS, TableSpec
 from sitefold.session import new_run_dir
 from sitefold.sources.tables import STACKED_TABLES, StackedTables
 
@@ -46,15 +46,15 @@ UUID_CROSSWALKS = (
 
 def run_merge(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
               until: str | Sequence[str] | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS,
-              run_dir: str | None = None) -> MergeResult:
+              run_dir: str | None = None, specs: Sequence[TableSpec] = CLINICAL) -> MergeResult:
     """Merge ``site`` of ``data_dir`` (the tables ``until`` and those they need, or completely)."""
     stacked = StackedTables(spark, data_dir)
     run_dir = run_dir or new_run_dir(spark, f"merge-{site}")
-    return run_site_merge(spark, stacked, site, run_dir, run_ts=run_ts, until=until)
+    return run_site_merge(spark, stacked, site, run_dir, run_ts=run_ts, until=until, specs=specs)
 
 
 def _inserted(spark: SparkSession, data_dir: str, table: str, site: str) -> DataFrame:
-    res = run_merge(spark, data_dir, site, until=table)
+    res = run_merge(spark, data_dir, site, until=table, specs=CLINICAL + LINKED)
     res.release()
     return res.inserted(table)
 
@@ -140,6 +140,24 @@ def merge_obs(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> D
     return _inserted(spark, data_dir, "obs", site)
 
 
+def merge_patient_identifier(spark: SparkSession, data_dir: str,
+                             site: str = DEFAULT_SITE) -> DataFrame:
+    """Identifiers of merged patients, the programme enrolment remapped when possible."""
+    return _inserted(spark, data_dir, "patient_identifier", site)
+
+
+def merge_patient_appointment(spark: SparkSession, data_dir: str,
+                              site: str = DEFAULT_SITE) -> DataFrame:
+    """Appointments of merged patients; provider optional, related appointments relinked."""
+    return _inserted(spark, data_dir, "patient_appointment", site)
+
+
+def merge_encounter_provider(spark: SparkSession, data_dir: str,
+                             site: str = DEFAULT_SITE) -> DataFrame:
+    """Providers of merged encounters; dropped if unknown at the site, NULL if not merged."""
+    return _inserted(spark, data_dir, "encounter_provider", site)
+
+
 def merge_one_table(spark: SparkSession, data_dir: str, table: str = "visit",
                     site: str = DEFAULT_SITE) -> DataFrame:
     """Generic spec-driven merge of one table (parents merged first)."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from sitefold.jobs import merge_sql
+from sitefold.jobs import linked_sql, merge_sql
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -27,6 +27,7 @@ def available() -> dict[str, str]:
     out = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
     out.update(composed())
     out.update(merge_sql.statements())
+    out.update(linked_sql.statements())
     return out
 
 

@@ -131,10 +131,12 @@ REPORTS = {
 }
 
 
-def write_reports(res: MergeResult) -> None:
-    """Write every report of a complete merge to ``reports/<name>`` in its run folder."""
+def write_reports(res: MergeResult, reports: dict[str, Callable[[MergeResult], DataFrame]] | None = None) -> None:
+    """Write reports of a complete merge, by default all of the above, to ``reports/<name>`` in its run folder."""
+    reports = reports or {name: report.compute for name, report in REPORTS.items()}
+
     def write(name: str) -> None:
-        REPORTS[name].compute(res).coalesce(1).write.mode("overwrite").parquet(f"{res.run_dir}/reports/{name}")
+        reports[name](res).coalesce(1).write.mode("overwrite").parquet(f"{res.run_dir}/reports/{name}")
 
     with ThreadPoolExecutor(max_workers=WRITERS) as pool:
-        list(pool.map(write, REPORTS))
+        list(pool.map(write, reports))

@@ -295,6 +295,16 @@ class SiteMerge:
         """Crosswalk ``(source_id, target_id)`` of an earlier step."""
         return self.result.crosswalks[name].select("source_id", "target_id")
 
+    def after(self, specs: Sequence[TableSpec]) -> SiteMerge:
+        """Use the stored crosswalks of tables that a finished run merged."""
+        for spec in specs:
+            self._load_crosswalk(spec)
+        return self
+
+    def _backfills(self, spec: TableSpec) -> bool:
+        """Whether NULL locations of the table are filled; a site may lack the column."""
+        return spec.location_backfill and "location_id" in self.columns(spec)
+
     def _step_dir(self, table: str) -> str:
         return f"{self.run_dir}/steps/{table}"
 
@@ -646,14 +656,14 @@ class SiteMerge:
         """
         parts = []
         for spec in self.specs:
-            if not spec.location_backfill:
+            if not self._backfills(spec):
                 continue
             for frame in (self.central(spec.name), self.result.steps[spec.name].inserted):
                 parts.append(frame.filter(F.col("location_id").isNull())
                              .agg(F.count(F.lit(1)).alias("n"))
                              .select(F.lit(spec.name).alias("t"), "n"))
         out: dict[str, int] = {}
-        for r in reduce(DataFrame.unionByName, parts).collect():
+        for r in reduce(DataFrame.unionByName, parts).collect() if parts else ():
             out[r["t"]] = out.get(r["t"], 0) + int(r["n"])
         return out
 
@@ -665,7 +675,7 @@ class SiteMerge:
             default_id = lookup_location_id(facility, self.default_location)
         res.default_location_id = default_id
         res.backfill = self._null_locations() if default_id is not None else {
-            s.name: 0 for s in self.specs if s.location_backfill}
+            s.name: 0 for s in self.specs if self._backfills(s)}
         frames = {}
         for spec in self.specs:
             step = res.steps[spec.name]
@@ -685,7 +695,7 @@ class SiteMerge:
                     for c in base.columns])
             cols = self.columns(spec)
             after = base.select(*cols).unionByName(step.inserted.select(*cols))
-            if spec.location_backfill and default_id is not None:
+            if self._backfills(spec) and default_id is not None:
                 after = after.withColumn("location_id", F.coalesce(
                     F.col("location_id"), F.lit(default_id).cast("long")))
             frames[spec.name] = after
@@ -748,11 +758,16 @@ def merge_site(spark: SparkSession, stacked: StackedTables, site: str, run_dir:
                specs: Sequence[TableSpec] = CLINICAL,
                default_location: str | None = DEFAULT_LOCATION_NAME,
                stop_after: str | None = None, until: str | Sequence[str] | None = None,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> MergeResult:
-    """Merge one site of ``stacked`` into ``central`` (the stacked central rows by default)."""
+               rows_per_bucket: int = ROWS_PER_BUCKET,
+               after: Sequence[TableSpec] = ()) -> MergeResult:
+    """Merge one site of ``stacked`` into ``central`` (the stacked central rows by default).
+
+    ``after`` names tables that an earlier, finished run in the same ``run_dir`` merged: ``specs``
+    then go on from its crosswalks.
+    """
     central = central or CentralInput.from_stacked(stacked, specs)
     job = SiteMerge(spark, lambda t: stacked.site(t, site), central, site, run_dir, run_ts,
-                    specs, default_location, rows_per_bucket)
+                    specs, default_location, rows_per_bucket).after(after)
     if until:
         return job.run_until(*([until] if isinstance(until, str) else until))
     return job.run(stop_after=stop_after)

@@ -200,13 +200,13 @@ PATIENT_APPOINTMENT = TableSpec(
     defaults=_CREATOR_1, crosswalk="patient_appointment", crosswalk_status="migrated_by_uuid")
 
 APPOINTMENT_PROVIDER = TableSpec(
-    name="patient_appointment_provider", key="patient_appointment_provider_id", columns=None,
+    name="appointment_provider", key="patient_appointment_provider_id", columns=None,
     foreign_keys=(ForeignKey("patient_appointment_id", "patient_appointment"),
                   ForeignKey("provider_id", "provider", GUARDED, "provider", "provider_id")),
     defaults=_CREATOR_1)
 
 APPOINTMENT_AUDIT = TableSpec(
-    name="patient_appointment_audit", key="patient_appointment_audit_id", columns=None,
+    name="appointment_audit", key="patient_appointment_audit_id", columns=None,
     foreign_keys=(ForeignKey("appointment_id", "patient_appointment"),), defaults=_CREATOR_1)
 
 VISIT_ATTRIBUTE = TableSpec(

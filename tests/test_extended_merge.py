@@ -31,10 +31,10 @@ EXTRA_SCHEMAS = {
     "patient_appointment": f"patient_appointment_id bigint, db string, patient_id bigint, "
                            f"provider_id bigint, related_appointment_id bigint, "
                            f"date_honored timestamp_ntz, uuid string, {_V}",
-    "patient_appointment_provider": f"patient_appointment_provider_id bigint, db string, "
+    "appointment_provider": f"patient_appointment_provider_id bigint, db string, "
                                     f"patient_appointment_id bigint, provider_id bigint, "
                                     f"uuid string, {_V}",
-    "patient_appointment_audit": f"patient_appointment_audit_id bigint, db string, "
+    "appointment_audit": f"patient_appointment_audit_id bigint, db string, "
                                  f"appointment_id bigint, status string, uuid string, {_V}",
     "visit_attribute": f"visit_attribute_id bigint, db string, visit_id bigint, "
                        f"value_reference string, uuid string, {_V}",
@@ -93,12 +93,12 @@ def made_up_tables() -> dict[str, list[dict]]:
                  related_appointment_id=2, date_honored=T0, uuid="ap-1", **live),
             dict(patient_appointment_id=2, db="a", patient_id=2, provider_id=7,
                  uuid="ap-2", **live)],
-        "patient_appointment_provider": [
+        "appointment_provider": [
             dict(patient_appointment_provider_id=1, db="a", patient_appointment_id=1,
                  provider_id=2, uuid="apr-1", **live),
             dict(patient_appointment_provider_id=2, db="a", patient_appointment_id=1,
                  provider_id=8, uuid="apr-2", **live)],
-        "patient_appointment_audit": [
+        "appointment_audit": [
             dict(patient_appointment_audit_id=1, db="a", appointment_id=2, uuid="aa-1", **live),
             dict(patient_appointment_audit_id=2, db="a", appointment_id=9, uuid="aa-2", **live)],
         "visit": [dict(visit_id=1, db="a", patient_id=1, visit_type_id=1, date_started=T0,
@@ -196,13 +196,13 @@ def test_guarded_providers(merged):
     _, res = merged
     # provider 2 exists at the site but was not merged (retired): kept with NULL;
     # provider 8 does not exist at the site: row dropped
-    assert rows(res, "patient_appointment_provider", "uuid", "provider_id") == [("apr-1", None)]
+    assert rows(res, "appointment_provider", "uuid", "provider_id") == [("apr-1", None)]
     assert rows(res, "encounter_provider", "uuid", "provider_id") == [("ep-1", 1)]
 
 
 def test_required_parents(merged):
     _, res = merged
-    assert rows(res, "patient_appointment_audit", "uuid", "appointment_id") == [("aa-1", 2)]
+    assert rows(res, "appointment_audit", "uuid", "appointment_id") == [("aa-1", 2)]
     assert rows(res, "visit_attribute", "uuid", "visit_id") == [("va-1", 1)]
 
 
