@@ -70,11 +70,11 @@ def rekey_content_duplicates(spark: SparkSession, data_dir: str,
     mapped person's central addresses from before the address merge, NULL
     equal to NULL.
     """
-    res = run_merge(spark, data_dir, site, until="person")
+    with run_merge(spark, data_dir, site, until="person") as res:
+        addresses = keep_live(StackedTables(spark, data_dir).site("person_address", site), "voided")
     central = res.central_before.tables["person_address"]
     xw = res.crosswalks["person"].select(F.col("source_id").alias("_s"), "target_id")
-    rows = (keep_live(res.site_rows("person_address"), "voided")
-            .join(xw, F.col("person_id") == F.col("_s")))
+    rows = addresses.join(xw, F.col("person_id") == F.col("_s"))
     rows = flag_present(rows, central.select("uuid"), "uuid", "uuid_clash")
     content = ("address1", "city_village", "postal_code")
     held = (central.select(F.col("person_id").alias("_o"),
@@ -91,11 +91,12 @@ def rekey_content_duplicates(spark: SparkSession, data_dir: str,
 
 def remap_guarded(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Site orders whose orderer is a site provider, with the orderer's central id or NULL."""
-    res = run_merge(spark, data_dir, site, until="provider")
-    providers = res.site_rows("provider").select(F.col("provider_id").alias("_pk")).distinct()
+    with run_merge(spark, data_dir, site, until="provider") as res:
+        stacked = StackedTables(spark, data_dir)
+    providers = stacked.site("provider", site).select(F.col("provider_id").alias("_pk"))
     xw = res.crosswalks["provider"].select(F.col("source_id").alias("_s"),
                                            F.col("target_id").alias("orderer_target"))
-    orders = (res.site_rows("care_order").select("order_id", "orderer")
+    orders = (stacked.site("care_order", site).select("order_id", "orderer")
               .join(providers, F.col("orderer") == F.col("_pk"), "left_semi"))
     return (orders.join(xw, F.col("orderer") == F.col("_s"), "left")
             .select(F.col("order_id").alias("source_id"), "orderer_target"))

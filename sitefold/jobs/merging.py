@@ -29,7 +29,8 @@ from sitefold.plans.merge import (
 )
 from sitefold.plans.specs import CLINICAL, DEFAULT_LOCATION_NAME, LINKED, SPECS, TableSpec
 from sitefold.session import new_run_dir
-from sitefold.sources.tables import STACKED_TABLES, StackedTables
+from sitefold.sources.growing import GrowingTable
+from sitefold.sources.tables import STACKED_TABLES, DealtTables, StackedTables
 
 DEFAULT_SITE = "f0001"
 
@@ -54,9 +55,43 @@ def run_merge(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
 
 
 def _inserted(spark: SparkSession, data_dir: str, table: str, site: str) -> DataFrame:
-    res = run_merge(spark, data_dir, site, until=table, specs=CLINICAL + LINKED)
-    res.release()
-    return res.inserted(table)
+    """Merge one table; its new rows are added to the stored table ``central/<table>`` of the run."""
+    with run_merge(spark, data_dir, site, until=table, specs=CLINICAL + LINKED) as res:
+        central = GrowingTable(spark, f"{res.run_dir}/central/{table}", res.central_before.tables[table])
+        return central.append(res.inserted(table), f"merge-{site}")
+
+
+def append_rows(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
+                store_dir: str | None = None, run_dir: str | None = None) -> DataFrame:
+    """Merge a site into stored central tables that only ever grow; counts before and after.
+
+    ``store_dir`` keeps one ``GrowingTable`` per table. A new store starts with the central rows of
+    ``data_dir``. Each merge then adds the rows that it brings and writes no stored row again; pointers
+    of earlier rows and locations stay as they are. A run that stopped is repeated with its ``run_dir``.
+    """
+    stacked = StackedTables(spark, data_dir)
+    store_dir = store_dir or new_run_dir(spark, "central")
+    run_dir = run_dir or new_run_dir(spark, f"merge-{site}")
+    given = CentralInput.from_stacked(stacked)
+    stored = {spec.name: GrowingTable(spark, f"{store_dir}/{spec.name}") for spec in CLINICAL}
+    increment = run_dir.rstrip("/").rsplit("/", 1)[-1]
+    before = {}
+    for name, table in stored.items():
+        if not table.version:
+            table.append(given.tables[name], "start")
+        before[name] = [n for n in table.increments() if n != increment]
+    central = CentralInput({name: table.read(len(before[name])) for name, table in stored.items()}
+                           | {"facility": given.tables["facility"]})
+    counts = []
+    with run_site_merge(spark, stacked, site, run_dir, central=central, until=list(stored)) as res:
+        for name, table in stored.items():
+            table.append(res.inserted(name), increment)
+            for column, rows in (("rows_before", central.tables[name]), ("appended", res.inserted(name)),
+                                 ("rows_after", table.read())):
+                counts.append(rows.select(F.lit(name).alias("table_name"), F.lit(column).alias("_column")))
+    total = lambda column: F.count(F.when(F.col("_column") == column, F.lit(1))).alias(column)
+    return (reduce(DataFrame.unionByName, counts).groupBy("table_name")
+            .agg(total("rows_before"), total("appended"), total("rows_after")))
 
 
 # ---------------------------------------------------------------- one table each
@@ -68,9 +103,9 @@ def merge_person(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -
 
 def crosswalk_person(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Site person id -> central person id through the site-qualified origin key."""
-    res = run_merge(spark, data_dir, site, until="person")
-    return res.crosswalks["person"].select(F.lit(site).alias("site"), "source_id",
-                                           "target_id", "source_uuid")
+    with run_merge(spark, data_dir, site, until="person") as res:
+        return res.crosswalks["person"].select(F.lit(site).alias("site"), "source_id",
+                                               "target_id", "source_uuid")
 
 
 def merge_user_account(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
@@ -81,9 +116,9 @@ def merge_user_account(spark: SparkSession, data_dir: str, site: str = DEFAULT_S
 def user_tracking(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
                   run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Each merged site account linked to its central account, system id kept as text."""
-    res = run_merge(spark, data_dir, site, until="user_account", run_ts=run_ts)
-    return res.crosswalks["user_tracking"].select(
-        "system_id", "username", "source_user_id", "new_user_id", "merge_timestamp")
+    with run_merge(spark, data_dir, site, until="user_account", run_ts=run_ts) as res:
+        return res.crosswalks["user_tracking"].select(
+            "system_id", "username", "source_user_id", "new_user_id", "merge_timestamp")
 
 
 def merge_provider(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
@@ -98,9 +133,9 @@ def merge_patient(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE)
 
 def crosswalk_patient(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Live site patient -> central patient id of its merged person, with merge status."""
-    res = run_merge(spark, data_dir, site, until="patient")
-    return res.crosswalks["patient"].select(F.lit(site).alias("site"), "source_id",
-                                            "target_id", "merge_status")
+    with run_merge(spark, data_dir, site, until="patient") as res:
+        return res.crosswalks["patient"].select(F.lit(site).alias("site"), "source_id",
+                                                "target_id", "merge_status")
 
 
 def merge_patient_program(spark: SparkSession, data_dir: str,
@@ -191,56 +226,52 @@ def merge_site(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
         res.release()
 
 
-def merge_all_sites(spark: SparkSession, data_dir: str,
-                    run_ts: dt.datetime = DEFAULT_RUN_TS, compact_every: int = 50) -> DataFrame:
+def merge_all_sites(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                    compact_every: int = 50, run_dir: str | None = None) -> DataFrame:
     """Merge every site in code order, each starting from the previous result.
 
-    Between sites the central database is the previous one plus the inserted
-    rows and pointer rewrites already written (``folded_central``); one final
-    snapshot is written after the last site, plus one after the first site (a
-    clean base) and one every ``compact_every`` sites to keep plans short. Crosswalks of all sites share one store
-    partitioned by site.
+    The input is read once and dealt into one folder per database, so that each site's merge reads its
+    own rows only. Between sites the central database is the previous one plus the inserted rows and
+    pointer rewrites already written (``folded_central``), and its row counts and highest ids are carried
+    along instead of being counted again. One final snapshot is written after the last site, and one
+    every ``compact_every`` sites to keep plans short. Crosswalks of all sites share one store
+    partitioned by site; each site's reports are in ``<run_dir>/<site>/reports``.
     """
-    stacked = StackedTables(spark, data_dir)
-    run_dir = new_run_dir(spark, "merge-all")
-    base = CentralInput.from_stacked(stacked)
-    central = base
+    run_dir = run_dir or new_run_dir(spark, "merge-all")
+    dealt = DealtTables.deal(StackedTables(spark, data_dir), STACKED_TABLES, f"{run_dir}/rows")
+    base = central = CentralInput.from_stacked(dealt)
     pending: list[MergeResult] = []
     reports = []
-    sites = stacked.site_codes(STACKED_TABLES)
-    for i, site in enumerate(sites):
-        last = i == len(sites) - 1
-        # The first snapshot also drops exact repeats of the input once, so later
-        # sites fold over a clean base instead of de-duplicating it again.
-        compact = i == 0 or last or (i + 1) % compact_every == 0
-        job = SiteMerge(spark, lambda t, s=site: stacked.site(t, s), central, site,
+    sites = dealt.site_codes(STACKED_TABLES)
+    for i, site in enumerate(sites, 1):
+        compact = i == len(sites) or i % compact_every == 0
+        job = SiteMerge(spark, lambda t, s=site: dealt.site(t, s), central, site,
                         f"{run_dir}/{site}", run_ts, crosswalk_dir=f"{run_dir}/crosswalks")
-        res = job.run(snapshot=compact)
-        reports.append(res.report().select(F.lit(site).alias("site"), "*"))
-        job.release()
+        with job.run(snapshot=compact) as res:
+            write_reports(res)
+            reports.append(res.report().select(F.lit(site).alias("site"), "*"))
+            rows, tops = res.ledger()
         if compact:
-            base = CentralInput.from_snapshot(spark, f"{run_dir}/{site}/central",
-                                              base.tables["facility"])
+            base = central = CentralInput.from_snapshot(spark, f"{run_dir}/{site}/central",
+                                                        base.tables["facility"])
             pending = []
-            central = base
         else:
             pending.append(res)
             central = folded_central(base, pending)
+        central.rows, central.tops = rows, tops
     return reduce(DataFrame.unionByName, reports).orderBy("site")
 
 
 def remerge_site(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Merge a site, then merge the same extract again into the result: nothing arrives twice."""
     stacked = StackedTables(spark, data_dir)
-    first = run_site_merge(spark, stacked, site, new_run_dir(spark, f"merge-{site}"))
+    with run_site_merge(spark, stacked, site, new_run_dir(spark, f"merge-{site}")) as first:
+        a = first.report().select("table_name", F.col("inserted").alias("inserted_first"))
     central = CentralInput.from_snapshot(spark, f"{first.run_dir}/central",
                                          first.central_before.tables["facility"])
-    second = run_site_merge(spark, stacked, site, new_run_dir(spark, f"remerge-{site}"),
-                            central=central)
-    a = first.report().select("table_name", F.col("inserted").alias("inserted_first"))
-    b = second.report().select("table_name", F.col("inserted").alias("inserted_second"))
-    first.release()
-    second.release()
+    with run_site_merge(spark, stacked, site, new_run_dir(spark, f"remerge-{site}"),
+                        central=central) as second:
+        b = second.report().select("table_name", F.col("inserted").alias("inserted_second"))
     return a.join(b, "table_name")
 
 
@@ -253,17 +284,18 @@ def resume_site_merge(spark: SparkSession, data_dir: str, site: str = DEFAULT_SI
         run_site_merge(spark, stacked, site, run_dir, stop_after=stop_after)
     except MergeStopped:
         pass
-    return run_site_merge(spark, stacked, site, run_dir).report()
+    with run_site_merge(spark, stacked, site, run_dir) as res:
+        return res.report()
 
 
 def merge_accounting(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Every site row of each merged table: inserted, already present, or excluded."""
-    res = run_merge(spark, data_dir, site)
-    before = res.central_before.tables
-    counts = res.table_counts()
-    present_parts = [_present_rows(res, spec.name, before).agg(F.count(F.lit(1)).alias("n"))
-                     .select(F.lit(spec.name).alias("t"), "n") for spec in CLINICAL]
-    present = {r["t"]: int(r["n"]) for r in reduce(DataFrame.unionByName, present_parts).collect()}
+    with run_merge(spark, data_dir, site) as res:
+        before = res.central_before.tables
+        counts = res.table_counts()
+        present_parts = [_present_rows(res, spec.name, before).agg(F.count(F.lit(1)).alias("n"))
+                         .select(F.lit(spec.name).alias("t"), "n") for spec in CLINICAL]
+        present = {r["t"]: int(r["n"]) for r in reduce(DataFrame.unionByName, present_parts).collect()}
     rows = []
     for spec in CLINICAL:
         rows.append((spec.name, counts[spec.name][0], res.steps[spec.name].report["inserted"],

@@ -111,11 +111,14 @@ class CentralInput:
     ``tables`` hold one row per key. ``lookups`` may hold the same rows as
     stored, exact repeats included: key and uuid lookups (skip tests,
     crosswalks, maxima) do not care about repeats, so they read those and
-    spare the de-duplicating shuffle of a large central table.
+    spare the de-duplicating shuffle of a large central table. ``rows`` and
+    ``tops`` are row counts and highest ids, where the caller knows them.
     """
 
     tables: dict[str, DataFrame]
     lookups: dict[str, DataFrame] = field(default_factory=dict)
+    rows: dict[str, int] = field(default_factory=dict)
+    tops: dict[str, int] = field(default_factory=dict)
 
     def lookup(self, table: str) -> DataFrame:
         return self.lookups.get(table, self.tables[table])
@@ -175,6 +178,18 @@ class MergeResult:
     complete: bool = False
     _counts: dict[str, tuple[int, int]] | None = None
 
+    def __enter__(self) -> MergeResult:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+    def ledger(self) -> tuple[dict[str, int], dict[str, int]]:
+        """Row counts and highest ids of the central tables after the run, for the next one."""
+        rows = {name: n + self.steps[name].report["inserted"] for name, (_, n) in self.table_counts().items()}
+        tops = {name: s.report["highest_id"] for name, s in self.steps.items() if s.report["highest_id"] is not None}
+        return rows, tops
+
     def site_rows(self, table: str) -> DataFrame:
         """The site's rows of ``table`` (one per key)."""
         return self.site_table(table)
@@ -186,14 +201,18 @@ class MergeResult:
         """Site rows and central rows before the run, per merged table, in one job."""
         if self._counts is None:
             parts = []
+            known = self.central_before.rows
             for name in self.steps:
                 parts.append(self.site_table(name).agg(F.count(F.lit(1)).alias("n"))
                              .select(F.lit(name).alias("t"), F.lit("s").alias("k"), "n"))
+                if name in known:
+                    continue
                 parts.append(self.central_before.tables[name].agg(F.count(F.lit(1)).alias("n"))
                              .select(F.lit(name).alias("t"), F.lit("c").alias("k"), "n"))
             got = {(r["t"], r["k"]): int(r["n"]) for r in reduce(DataFrame.unionByName, parts)
                    .collect()}
-            self._counts = {name: (got[(name, "s")], got[(name, "c")]) for name in self.steps}
+            self._counts = {name: (got[(name, "s")], known.get(name, got.get((name, "c"), 0)))
+                            for name in self.steps}
         return self._counts
 
     def report(self) -> DataFrame:
@@ -371,6 +390,8 @@ class SiteMerge:
         """Merge every table; ``snapshot=False`` leaves out the final snapshot (a
         fold over several sites writes one at the end, see ``folded_central``)."""
         self._run_steps({s.name for s in self.specs}, stop_after)
+        if self.default_location:
+            self.result.default_location_id = lookup_location_id(self.central("facility"), self.default_location)
         if snapshot:
             self._finish()
         return self.result
@@ -478,12 +499,15 @@ class SiteMerge:
             staged = _write(staged_df, f"{d}/staged")
         else:
             cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
-            # One job for the candidate count and the central maximum.
-            stats = (cand.agg(F.count(F.lit(1)).alias("n"))
-                     .crossJoin(self.result.central_before.lookup(spec.name)
-                                .agg(F.max(spec.key).alias("m"))).first())
-            start = int(stats["m"] or 0)
-            n_new = int(stats["n"])
+            # One job for the candidate count and, unless it is known, the central maximum.
+            stats = cand.agg(F.count(F.lit(1)).alias("n"))
+            top = self.result.central_before.tops.get(spec.name)
+            if top is None:
+                stats = stats.crossJoin(self.result.central_before.lookup(spec.name)
+                                        .agg(F.coalesce(F.max(spec.key), F.lit(0)).alias("m")))
+            counted = stats.first()
+            start = top if top is not None else int(counted["m"])
+            n_new = int(counted["n"])
             numbered = assign_ids(cand, "_source_id", spec.key, start, self.rows_per_bucket,
                                   n=n_new)
             staged = _write(numbered.select(*columns, *helper), f"{d}/staged")
@@ -501,8 +525,10 @@ class SiteMerge:
             "table_name": spec.name,
             "inserted": n_new if n_new is not None else staged.count(),
             "relinked": relinked,
+            "highest_id": start + n_new if n_new is not None else None,
         }
-        self.spark.createDataFrame([report]).write.mode("overwrite").parquet(f"{d}/report")
+        (self.spark.createDataFrame([report], "table_name string, inserted long, relinked long, highest_id long")
+         .write.mode("overwrite").parquet(f"{d}/report"))
         return StepResult(spec, staged, inserted, relink, report)
 
     def _skip_present(self, spec: TableSpec, cand: DataFrame, central: DataFrame) -> DataFrame:
@@ -669,11 +695,7 @@ class SiteMerge:
 
     def _finish(self) -> None:
         res = self.result
-        facility = self.central("facility")
-        default_id = None
-        if self.default_location:
-            default_id = lookup_location_id(facility, self.default_location)
-        res.default_location_id = default_id
+        default_id = res.default_location_id
         res.backfill = self._null_locations() if default_id is not None else {
             s.name: 0 for s in self.specs if self._backfills(s)}
         frames = {}

@@ -14,6 +14,7 @@ repeats but shuffles on two narrow columns instead of whole rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,3 +210,32 @@ class StackedTables:
     def site_codes(self, tables: Iterable[str] = ("person",)) -> list[str]:
         """Sorted site codes; a short list of names, the only thing collected."""
         return sorted(r["site"] for r in self.sites(tables).collect())
+
+
+class DealtTables(StackedTables):
+    """Stacked tables dealt once into one folder per database, each row kept once.
+
+    Reading one database then reads its folder only, however many databases there are, and has no
+    repeats to drop.
+    """
+
+    @classmethod
+    def deal(cls, stacked: StackedTables, tables: Iterable[str], path: str) -> DealtTables:
+        """Write ``tables`` of ``stacked`` to ``path``, with the shared ``facility`` list."""
+        def write(table: str) -> None:
+            writer = stacked.all_rows(table).write.mode("overwrite")
+            (writer if table == "facility" else writer.partitionBy("db")).parquet(table_path(path, table))
+
+        with ThreadPoolExecutor(max_workers=4) as pool:  # small tables don't leave executors idle
+            list(pool.map(write, [*tables, "facility"]))
+        return cls(stacked.spark, path)
+
+    def raw(self, table: str) -> DataFrame:
+        # Declared types: a database called 0001 is not the number 1.
+        return self.spark.read.schema(schema_of(table)).parquet(table_path(self.data_dir, table))
+
+    def all_rows(self, table: str) -> DataFrame:
+        return self.raw(table)
+
+    def db_rows(self, table: str, db: str) -> DataFrame:
+        return self.raw(table).filter(F.col("db") == F.lit(db)).drop("db")

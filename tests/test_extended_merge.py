@@ -13,11 +13,12 @@ import tempfile
 import pytest
 from pyspark.sql.types import StructType
 
-from sitefold.jobs.extended import coverage_counts
-from sitefold.plans.merge import merge_site
-from sitefold.plans.specs import EXTENDED
+from sitefold.jobs import extended, merging, reference_sql
+from sitefold.plans.merge import CentralInput, merge_site
+from sitefold.plans.specs import DEFAULT_LOCATION_NAME, EXTENDED
 from sitefold.session import new_run_dir
 from sitefold.sources.tables import SCHEMAS, StackedTables
+from tests.conftest import rows_of, same_bag, sql_rows
 
 T0 = dt.datetime(2020, 1, 1)
 _V = "voided int, creator bigint, date_created timestamp_ntz"
@@ -140,8 +141,8 @@ def made_up_tables() -> dict[str, list[dict]]:
         "lab_manifest_order": [dict(id=1, db="a", manifest_id=1, order_id=1, uuid="lo-1", voided=0),
                                dict(id=2, db="a", manifest_id=1, order_id=9, uuid="lo-2",
                                     voided=0)],
-        "facility": [dict(location_id=1, name="Elsewhere", retired=0, uuid="f-1",
-                          date_created=T0)],
+        "facility": [dict(location_id=i, name=name, retired=0, uuid=f"f-{i}", date_created=T0)
+                     for i, name in ((1, "Elsewhere"), (2, DEFAULT_LOCATION_NAME))],
     }
 
 
@@ -240,14 +241,28 @@ def test_risk_scores_and_manifests(merged):
         ("lo-1", 4, 1)]
 
 
-def test_inserted_risk_scores_without_source_uuid_count_as_migrated(merged):
+def test_reports_count_children_of_merged_parents(merged):
     _, res = merged
-    assert [tuple(r) for r in coverage_counts(res, ("patient_risk_score",)).collect()] == [
-        ("patient_risk_score", 2, 2, 0)]
+    report = lambda compute: compute(res).first().asDict()
+    assert report(extended.report_appointments) == {
+        "source_appointments": 2, "migrated_appointments": 2, "unmigrated_appointments": 0,
+        "source_providers": 2, "migrated_providers": 1, "source_audits": 2, "migrated_audits": 1}
+    got = report(extended.report_extensions)
+    assert got["source_risk_scores"] == 2 and got["migrated_risk_scores"] == 2
+    assert got["source_traces"] == 2 and got["migrated_traces"] == 1
+    assert got["source_relationships"] == 2 and got["migrated_relationships"] == 1
+    assert report(extended.report_programs) == {"source_programs": 1, "merged_programs": 1,
+                                                "source_identifiers": 2, "merged_identifiers": 2}
+
+
+def test_locations_are_filled_where_a_table_has_them(merged):
+    _, res = merged
+    assert {r["location_id"] for r in res.central("visit").collect()} == {2}
+    assert "location_id" not in res.central("patient_identifier").columns
+    assert res.backfill["visit"] == 1 and "patient_identifier" not in res.backfill
 
 
 def test_remerge_adds_only_null_keyed_risk_scores(spark, merged):
-    from sitefold.plans.merge import CentralInput
     st, res = merged
     central = CentralInput.from_snapshot(spark, f"{res.run_dir}/central",
                                          res.central_before.tables["facility"], EXTENDED)
@@ -257,3 +272,22 @@ def test_remerge_adds_only_null_keyed_risk_scores(spark, merged):
     assert counts.pop("patient_risk_score") == 1
     assert counts.pop("client_trace") == 0
     assert all(v == 0 for v in counts.values()), counts
+
+
+@pytest.mark.parametrize("name", ["merge_patient_identifier", "merge_patient_appointment", "merge_encounter_provider"])
+def test_linked_rows_match_sql(spark, sf001, name):
+    assert same_bag(rows_of(getattr(merging, name)(spark, sf001)), sql_rows(sf001, reference_sql.available()[name]))
+
+
+def test_extensions_match_sql_and_add_nothing_twice(spark, data_root, tmp_path):
+    data_dir, run_dir = os.path.join(data_root, "odd"), str(tmp_path / "first")
+    stacked = StackedTables(spark, data_dir)
+    got = extended.merge_site_extensions(spark, data_dir, run_dir=run_dir)
+    assert same_bag(rows_of(got), sql_rows(data_dir, reference_sql.available()["merge_site_extensions"]))
+    linked = extended.LINKED
+    facility = stacked.central("facility")
+    central = CentralInput.from_snapshot(spark, f"{run_dir}/central", facility, extended.CLINICAL + linked)
+    again = merge_site(spark, stacked, "f0001", str(tmp_path / "second"), central, specs=extended.CLINICAL + linked)
+    assert all(r["inserted"] == 0 for r in again.report().collect())
+    assert central.tables["patient_identifier"].filter("location_id is null").isEmpty()
+    assert spark.read.parquet(f"{run_dir}/reports/encounters").first()["migrated_providers"] > 0
