@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitefold.llm.article_text import extract_articles
 from sitefold.llm.license_templates import NOTICES, find_licenses
+from sitefold.llm.manifest import build_manifest, folded, proof_digest, row_digest
 from sitefold.llm.packing import pack_documents
 from sitefold.llm.personal_data import DIRECT, find_personal_data
+from sitefold.llm.phrases import find_phrases
 from sitefold.llm.quality_rules import judge_quality
 from sitefold.llm.repeated_lines import delete_repeated_lines
 from sitefold.llm.repeated_passages import remove_repeats
@@ -105,3 +108,32 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mix_domains(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), DOMAINS, SHARES, "clean")
     return mixed.select("doc_id", "tokens", *(F.col("posteriors")[k].alias(f"p_{d}") for k, d in enumerate(DOMAINS)),
                         "rate", "copies")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents by language, and whether each one still proves its root.
+
+    To show that the proofs hold, every seventh document or so is checked with one character more in its
+    count than it was listed with.
+    """
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    docs = table(spark, data_dir, "documents").select(*columns)
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    shown = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in columns]
+    leaves = docs.select("doc_id", "lang", row_digest(*map(F.col, columns)).alias("leaf"),
+                         F.when(altered, row_digest(*shown)).alias("_shown"))
+    found = build_manifest(leaves, "lang", ["doc_id"])
+    found = found.withColumn("folded_root", folded(F.coalesce("_shown", "leaf"), F.col("siblings")))
+    return found.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("siblings")).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    return (extract_articles(table(spark, data_dir, "pages"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words stand together most surely."""
+    return find_phrases(table(spark, data_dir, "documents"))

@@ -46,11 +46,11 @@ def powers(factor: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def _byte_values(fold_case: bool) -> np.ndarray:
+def _byte_values(fold_case: bool, between: np.ndarray = _SPACE) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
     if fold_case:
         values[65:91] = values[97:123]
-    values[_SPACE] = 0
+    values[between] = 0
     return values
 
 
@@ -111,16 +111,23 @@ def _closing_marks(data: np.ndarray, inside: np.ndarray, begins: np.ndarray) ->
     return at[~follows & ~begins[at] & (letter >= 97) & (letter <= 122)]
 
 
-def words_of(texts: pa.Array, fold_case: bool = False, part_marks: bool = False) -> Words:
+def words_of(texts: pa.Array, fold_case: bool = False, part_marks: bool = False,
+             separators: bytes | None = None) -> Words:
     """Codes of all words of ``texts``; ``fold_case`` reads A-Z as a-z.
 
-    With ``part_marks``, a full stop or comma that ends a word is a word of its own.
+    With ``part_marks``, a full stop or comma that ends a word is a word of its own. ``separators``
+    replaces the bytes between words.
     """
     data, bounds = text_bytes(texts)
+    between, values = _SPACE, _VALUES[fold_case]
+    if separators is not None:
+        between = np.zeros(256, dtype=bool)
+        between[list(separators)] = True
+        values = _byte_values(fold_case, between)
     if not len(data):
         return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64),
                      np.zeros(0, np.int64), data, bounds)
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     inner = bounds[:-1][(bounds[:-1] < len(data))]
@@ -131,7 +138,7 @@ def words_of(texts: pa.Array, fold_case: bool = False, part_marks: bool = False)
     first = np.searchsorted(starts, bounds)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), first, starts, data, bounds)
-    terms = _VALUES[fold_case][data]
+    terms = values[data]
     terms *= powers(_FACTOR, len(data))
     codes = np.add.reduceat(terms, starts)
     codes *= powers(_INVERSE, len(data))[starts]
