@@ -3,13 +3,15 @@
 The hash order of all n-grams is cut into fragments, vertically through every document's set. This
 is used twice:
 
-* Two sets that are alike differ in at most ``k`` n-grams, so with ``k + 1`` fragments they agree on
-  one of them entirely. Documents meet only in such a fragment. ``k`` grows with the size of the
-  sets, so sizes are cut into classes, and a document joins in its own class and in the next.
+* Two sets that are alike differ in at most ``k`` n-grams, so with more than ``k`` fragments they agree
+  on one of them entirely. Documents meet only in such a fragment. If a set fills more than ``k``
+  fragments, one of these is the same in both, and its empty ones needn't be looked at. ``k`` grows with
+  the size of the sets, so sizes are cut into classes, and a document joins in its own class and in the
+  next.
 * The overlap of two documents that met is counted fragment by fragment, and summed per pair.
 
 Documents with equal sets are joined as one. In a large group of near copies each one is compared
-with the most typical first; after that, only documents that are still in different groups are, and
+with a typical one first, that with which it shares most fragments; after that, only documents that are still in different groups are, and
 of these only pairs whose parity sketches don't prove them too different. So no group is expanded
 into all of its pairs, and yet no link between two groups is missed.
 """
@@ -79,9 +81,10 @@ def _signatures(codes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np
     out, texts = [], []
     for kind in (own, own + 1):
         largest = starts[np.minimum(kind + 1, len(starts) - 1)] - 1
-        pieces = 2 * largest * (100 - percent) // (100 + percent) + 1
-        # with one fragment only equal sets agree, and these are found without signatures
-        pieces = np.where((counts > 0) & (pieces > 1), pieces, 0)
+        most = 2 * largest * (100 - percent) // (100 + percent)  # n-grams in which alike sets differ
+        # Where no n-gram may differ, only equal sets agree, and these are found without signatures. Some
+        # fragments stay empty, so there are a few more than needed.
+        pieces = np.where((counts > 0) & (most > 0), most + 1 + (most + 9) // 10, 0)
         used = np.repeat(pieces > 0, counts)
         grams = codes[used]
         per_gram = np.repeat(pieces, counts)[used].astype(np.uint64)
@@ -94,8 +97,11 @@ def _signatures(codes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np
             content[place[first]] = np.add.reduceat(mix(grams), first)
         text = np.repeat(np.arange(len(counts)), pieces)
         number = np.arange(len(content)) - np.repeat(base, pieces) + (np.repeat(kind, pieces) << 32)
-        out.append(mix(content ^ mix(number.astype(np.uint64))))
-        texts.append(text)
+        filled = np.zeros(len(content), dtype=bool)
+        filled[place] = True
+        needed = filled | (np.bincount(text[filled], minlength=len(counts)) <= most)[text]
+        out.append(mix(content ^ mix(number.astype(np.uint64)))[needed])
+        texts.append(text[needed])
     return np.concatenate(out), np.concatenate(texts)
 
 
@@ -186,8 +192,9 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_colum
     centre = (met.groupBy("signature").agg(F.max(F.struct("shared", "set")).alias("top"))
               .select("signature", F.col("top.set").alias("b")))
     stars = (met.join(centre, "signature").filter("set != b")
-             .select(*side("a"), "b").distinct()
-             .join(known.select(*side("b")), "b").filter(near).select(*ends))
+             .groupBy("set", "b").agg(F.count(F.lit(1)).alias("together"))
+             .join(known.select(*side("a"), "set"), "set").join(known.select(*side("b")), "b").filter(near)
+             .groupBy("a").agg(F.max_by(F.struct(*ends), F.struct("together", "b")).alias("star")).select("star.*"))
     stars = stored(stars, "stars")
     # The first document of each set stands for it; only those that met another are read again.
     wanted = known.select(F.col("first").alias("id"))

@@ -55,7 +55,7 @@ def brute_groups(texts, length, percent):
     return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
-@pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80)])
+@pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80), (2, 55)])
 def test_similar_documents(documents, length, percent):
     texts = corpus()
     found = link_documents(documents(texts), length, percent).collect()
