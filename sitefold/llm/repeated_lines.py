@@ -67,6 +67,21 @@ def later_copies(texts: DataFrame, min_lines: int, long_line: int) -> DataFrame:
                 "starts", lambda s: F.sequence(s["line"], s["line"] + s["width"] - 1)))).alias("gone")))
 
 
+# Places in the filter that keeps whole texts out of a shuffle; it takes 4 MB at most, however many lose lines.
+FILTER_BITS = 24
+
+
+def _may_be_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """``rows`` with ``listed``: false for keys that surely aren't in ``listed``, without a shuffle of rows."""
+    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    bits = (listed.select(F.shiftright(slot, 6).alias("_at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned("
+                          f"key, {64 - FILTER_BITS}) & 63 as int))").alias("_bit"))
+            .groupBy("_at").agg(F.bit_or("_bit").alias("_bits")))
+    own = F.expr(f"shiftrightunsigned(_bits, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int)) & 1")
+    return (rows.join(F.broadcast(bits), F.shiftright(slot, 6) == F.col("_at"), "left")
+            .withColumn("listed", F.coalesce(own == 1, F.lit(False))).drop("_at", "_bits"))
+
+
 def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, id_column: str = "doc_id",
                           text_column: str = "text", long_line: int = 50) -> DataFrame:
     """``docs`` without the later copies of ``min_lines`` and more lines in a row, and of long lines.
@@ -87,7 +102,11 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, id_column: str =
                     "copies")
     lines = _lines(text)
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
-    return (rows.join(copies, "key", "left")
+    marked = _may_be_listed(rows, copies)
+    # Only texts that may lose lines are moved to the list of these.
+    touched = marked.filter("listed").join(copies, "key", "left")
+    whole = marked.filter("not listed").withColumn("gone", F.lit(None).cast("array<int>"))
+    return (touched.unionByName(whole)
             .withColumn("lines", lines)
             .select("row", F.size("lines").cast("long").alias("n_lines"),
                     F.sort_array(F.coalesce("gone", F.array().cast("array<int>"))).alias("gone"),
