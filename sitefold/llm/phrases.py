@@ -98,7 +98,7 @@ EDGES = "lang string, gram array<long>, times long, word string"
 def _edges(batches: Iterator[pa.RecordBatch], bits: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
     """Runs of words with how often each occurs, each language's number of words, and a word for every code."""
     known: set[int] = set()
-    names: list[str] = []
+    names: dict[str, int] = {}
     waiting, size = [], 0
 
     def rows(lang, grams: pa.Array, times: np.ndarray, words: list[str] | None = None) -> pa.RecordBatch:
@@ -111,10 +111,17 @@ def _edges(batches: Iterator[pa.RecordBatch], bits: np.ndarray, longest: int) ->
         ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(filled.view(np.int64)))
 
-    def flush() -> pa.RecordBatch:
-        code, lang, lengths, grams = (np.concatenate(parts) for parts in zip(*waiting))
-        _, first, times = np.unique(code, return_index=True, return_counts=True)
-        return rows(np.array(names, dtype=object)[lang[first]], lists(grams[first], lengths[first]), times)
+    def added_up() -> list[np.ndarray]:
+        """The waiting edges, each once."""
+        code, lang, lengths, grams, times = (np.concatenate(parts) for parts in zip(*waiting))
+        code, first, place = np.unique(code, return_index=True, return_inverse=True)
+        return [code, lang[first], lengths[first], grams[first], np.bincount(place, weights=times).astype(np.int64)]
+
+    def handed_on(edges: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        spelt = np.array(list(names), dtype=object)
+        for k in range(0, len(edges[0]), MOST_WAITING // 4):
+            _, lang, lengths, grams, times = (part[k:k + MOST_WAITING // 4] for part in edges)
+            yield rows(spelt[lang], lists(grams, lengths), times)
 
     for batch in slices(batches):
         found = _Runs(batch)
@@ -132,10 +139,9 @@ def _edges(batches: Iterator[pa.RecordBatch], bits: np.ndarray, longest: int) ->
             alive &= goes_on[at + k - 1]
             lengths += alive
             grams[:, k] = np.where(alive, padded[at + k], np.uint64(0))
-        base = len(names)
-        names += found.names
-        waiting.append((runs(grams.ravel(), longest)[::longest] if len(at) else grams[:, 0],
-                        found.lang[at] + base, lengths, grams))
+        own = np.array([names.setdefault(name, len(names)) for name in found.names])
+        waiting.append([runs(grams.ravel(), longest)[::longest] if len(at) else grams[:, 0],
+                        own[found.lang[at]], lengths, grams, np.ones(len(at), np.int64)])
         size += len(at)
         # the text of every word that this task hasn't named yet
         codes, first = np.unique(found.codes[at], return_index=True)
@@ -148,10 +154,13 @@ def _edges(batches: Iterator[pa.RecordBatch], bits: np.ndarray, longest: int) ->
             yield rows([found.names[i] for i in found.lang[at[first[new]]]],
                        lists(codes[new][:, None], np.ones(len(new), np.int64)), np.zeros(len(new), np.int64), texts)
         if size > MOST_WAITING:
-            yield flush()
-            waiting, names, size = [], [], 0
-    if size:
-        yield flush()
+            waiting = [added_up()]
+            size = len(waiting[0][0])
+            if size > MOST_WAITING // 2:
+                yield from handed_on(waiting[0])
+                waiting, size = [], 0
+    if waiting:
+        yield from handed_on(added_up())
 
 
 def find_phrases(docs: DataFrame, longest: int = 5, min_count: int = 100, top: int = 2000, absorbed_percent: int = 100,
