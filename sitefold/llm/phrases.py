@@ -6,10 +6,11 @@ the places that it stands for. A shorter phrase is a node further up, and its co
 it: all edges that begin with it, those that a piece's end cuts short included. So all counts come from
 one aggregation.
 
-Only frequent phrases matter, and all words and pairs of a frequent phrase are frequent as well. Words
-and pairs are counted first; edges then end before the first rare pair, which leaves no frequent phrase
-out, and few of them remain. A bit array of fixed size tells which pairs are frequent. The more there
-are, the more rare ones slip through; these cost time, but no count changes.
+Only frequent phrases matter, and all words, pairs and triples in a frequent phrase are frequent as well.
+These are counted first; edges then end before the first rare one, which leaves no frequent phrase out,
+and few of them remain. (In a large corpus most pairs are frequent, but most triples are still rare.) A
+bit array of fixed size tells which are frequent. The more there are, the more rare ones slip through;
+these cost time, but no count changes.
 
 A node with a single way on, or a single way to it, is no phrase of its own but part of a longer one;
 such unary paths are compacted into the longer phrase.
@@ -32,7 +33,7 @@ from sitefold.llm.words import mix, runs, slices, words_of
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
 
-# Bits of the array that tells frequent words and pairs; it takes 16 MB, however many there are.
+# Bits of the array that tells frequent words, pairs and triples; it takes 16 MB, however many there are.
 FILTER_BITS = 27
 # Runs of words that a task adds up before it hands them on.
 MOST_WAITING = 1 << 19
@@ -55,10 +56,12 @@ class _Runs:
         # whether a word and the next one lie in one piece
         self.joined = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
         self.pairs = runs(self.codes, 2)
+        self.joined_twice = self.joined[1:] & self.joined[:-1]
+        self.triples = runs(self.codes, 3)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Codes of words and of pairs of words, with how often each occurs."""
+    """Codes of words, pairs and triples, with how often each occurs."""
     waiting, size = [], 0
 
     def flush() -> pa.RecordBatch:
@@ -68,8 +71,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in slices(batches):
         found = _Runs(batch)
-        waiting += [found.codes, found.pairs[found.joined]]
-        size += len(found.codes) + int(found.joined.sum())
+        waiting += [found.codes, found.pairs[found.joined], found.triples[found.joined_twice]]
+        size += sum(map(len, waiting[-3:]))
         if size > 4 * MOST_WAITING:
             yield flush()
             waiting, size = [], 0
@@ -129,14 +132,16 @@ def _edges(batches: Iterator[pa.RecordBatch], bits: np.ndarray, longest: int) ->
             continue
         totals = np.bincount(found.lang, minlength=len(found.names))
         yield rows(found.names, lists(np.zeros((len(totals), 1), np.uint64), np.zeros(len(totals), np.int64)), totals)
-        goes_on = np.append(found.joined & _held(bits, found.pairs), np.zeros(longest, dtype=bool))
+        none = np.zeros(longest, dtype=bool)
+        second = np.append(found.joined & _held(bits, found.pairs), none)
+        further = np.append(found.joined_twice & _held(bits, found.triples), none)
         at = np.flatnonzero(_held(bits, found.codes))
         lengths, alive = np.ones(len(at), np.int64), np.ones(len(at), dtype=bool)
         padded = np.append(found.codes, np.zeros(longest, np.uint64))
         grams = np.zeros((len(at), longest), np.uint64)
         grams[:, 0] = padded[at]
         for k in range(1, longest):
-            alive &= goes_on[at + k - 1]
+            alive &= second[at] if k == 1 else further[at + k - 2]
             lengths += alive
             grams[:, k] = np.where(alive, padded[at + k], np.uint64(0))
         own = np.array([names.setdefault(name, len(names)) for name in found.names])
