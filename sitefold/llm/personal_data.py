@@ -1,7 +1,7 @@
-"""Find personal data in whole texts with Spark expressions alone.
+"""Find personal data and credentials in whole texts with Spark expressions alone.
 
 Regular expressions propose spans, checks confirm them (Luhn for cards, mod 97 for bank accounts,
-number ranges and digit counts), and words just before a span raise its score. Spans of the kinds in
+number ranges, digit counts, variety of characters), and words just before a span raise its score. Spans of the kinds in
 ``DIRECT`` are certain by their form and check; those of ``SCORED`` need a sufficient score.
 
 The patterns take each run of characters once and never go back into it, so that the time grows with
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOCAL = "[A-Za-z0-9._%+-]"
+PASSWORD = "password|passwd|passphrase|pwd|passwort|kennwort|contraseña|mot de passe"
 SPANS = "array<struct<start: bigint, end: bigint, value: string>>"
 
 
@@ -46,6 +47,12 @@ def _is_account(value: Column) -> Column:
     return F.aggregate(F.split(order, ""), F.lit(0), add) == 1
 
 
+def _is_varied(least: int) -> Callable[[Column], Column]:
+    """Letters, digits and at least ``least`` different characters, as in generated keys."""
+    return lambda v: (v.rlike("[0-9]") & v.rlike("[A-Za-z]")
+                      & (F.size(F.array_distinct(F.split(F.substring(v, 1, 200), ""))) >= least))
+
+
 class Kind(NamedTuple):
     """How to propose and confirm one kind of data; ``hint`` is a cheap test of the whole text."""
 
@@ -75,6 +82,13 @@ SCORED = (
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda t: t.rlike("[0-9]{3}-[0-9]{2}-[0-9]{4}"),
          lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"), 0.4, ("ssn", "social security")),
+    # generated keys: long runs of the characters of hexadecimal, base64 and their variants
+    Kind("key", r"(?<![A-Za-z0-9_+/.-])[A-Za-z0-9_+/-]{16,}+={0,2}+",
+         lambda t: t.rlike("[A-Za-z0-9_+/-]{16}"), _is_varied(8), 0.4,
+         ("token", "secret", "key", "bearer", "credential", "authorization")),
+    # chosen passwords: only what is assigned to the word itself
+    Kind("password", rf"""(?i)(?<=(?:{PASSWORD})["']?\s{{0,3}}[:=]\s{{0,3}}["']?)[^\s"',;]{{8,}}+""",
+         lambda t: t.rlike(rf"""(?i)(?:{PASSWORD})["']?\s{{0,3}}[:=]"""), _is_varied(5), 0.6, ("login", "user", "account")),
 )
 
 
@@ -102,11 +116,12 @@ def _confirmed(kind: Kind) -> Column:
 
 def find_personal_data(docs: DataFrame, min_score: float = 0.6, near: int = 40, id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
-    """All personal data of every text: the id and ``spans`` (``kind``, ``start``, ``end``, ``score``).
+    """All personal data and credentials of every text: the id and ``spans`` (``kind``, ``start``, ``end``, ``score``).
 
     Places are in characters, ends exclusive; spans are ordered by kind as listed above, then by
     start. A span scores 0.2 more, up to 1, if a context word of its kind stands in the ``near``
-    characters before it. A null or empty text has no spans; repeated rows are each searched.
+    characters before it. A null or empty text has no spans, an empty table gives an
+    empty result, and repeated rows are each searched.
     """
     out = docs.select(docs[id_column].alias("id"), F.coalesce(docs[text_column], F.lit("")).alias("text"))
     kinds = DIRECT + SCORED

@@ -85,7 +85,7 @@ def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places of personal data in every document."""
+    """Places of personal data and credentials in every document."""
     found = find_personal_data(table(spark, data_dir, "documents"))
     base = [kind.name for kind in DIRECT]
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
@@ -93,7 +93,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, base),
                         F.sha2(places(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
-                        places(F.col("spans")).alias("spans"))
+                        places(F.col("spans")).alias("spans"),
+                        F.size(F.filter("spans", lambda s: s["kind"].isin("key", "password"))).cast("long").alias("n_secret"))
 
 
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,3 +191,16 @@ def test_accounts_and_context(documents):
     found = {r.doc_id: [(s.kind, round(s.score, 1)) for s in r.spans] for r in find_personal_data(documents(texts)).collect()}
     assert found == {0: [("iban", 1.0)], 1: [("iban", 0.8)], 2: [], 3: [("ssn", 0.6)], 4: []}
 
+
+
+def test_credentials(documents):
+    # credentials made up for the test, and values that only look like some
+    texts = ['token = "0123abcd4567ef89aa01bb23cc45dd67ee89ff01"', "SECRET_KEY=aB3dE5fG7hI9jK1l/+==", "0123abcd4567ef89aa01bb23cc45dd67",
+             "token = aaaaaaaaaaaaaaaaaaaaaaa1", "the key https://host.example/key/abcdef0123456789abcd", "password: tr0ub4dor&3, user x",
+             "Password: required to enter", "mot de passe = 'x9x8y7z6'", "key " + "x1" * 300_000, None, ""]
+    rows = find_personal_data(documents(texts)).collect()
+    found = {r.doc_id: [(s.kind, (texts[r.doc_id] or "")[s.start:s.end]) for s in r.spans if s.kind in ("key", "password")]
+             for r in rows}
+    assert found == {0: [("key", texts[0][9:-1])], 1: [("key", texts[1][11:])], 2: [], 3: [], 4: [], 5: [("password", "tr0ub4dor&3")],
+                     6: [], 7: [("password", "x9x8y7z6")], 8: [], 9: [], 10: []}
+    assert find_personal_data(documents(["x"]).limit(0)).collect() == []
