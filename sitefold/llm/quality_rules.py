@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitefold.llm.storage import cut
+from sitefold.llm.storage import cut, sample_rows, stored
 from sitefold.llm.words import mix, powers, runs, slices, text_bytes, whole_runs, words_of
 
 SYMBOLS = b"#*$%&|<>"
@@ -207,9 +207,9 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, id_column: str = "doc_
     """
     wanted = (labels.filter(F.col(label_column).isNotNull())
               .groupBy(F.col(id_column).cast("long").alias("_id")).agg(F.min(label_column).alias("_label")))
-    rows = (statistics.join(wanted, statistics[id_column] == wanted["_id"])
-            .select("_id", "_label", *(F.expr(e).alias(k) for k, e in FEATURES.items()))
-            .orderBy(F.xxhash64("_id"), "_id").limit(max_rows).toPandas())
+    known = stored(statistics.join(wanted, statistics[id_column] == wanted["_id"])
+                   .select("_id", "_label", *(F.expr(e).alias(k) for k, e in FEATURES.items())), "labelled")
+    rows = sample_rows(known, "_id", max_rows).toPandas()
     if rows["_label"].nunique() < 2:
         return []
     return fit_rules({k: rows[k].to_numpy(float) for k in FEATURES}, (rows["_label"] == 0).to_numpy())

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitefold.llm.storage import cut, stored
+from sitefold.llm.storage import cut, sample_rows, stored
 
 
 def _traits(text: Column, words: Column, tokens: Column) -> Column:
@@ -79,10 +79,9 @@ def learn_domains(texts: DataFrame, labels: DataFrame, domains: Mapping[str, str
     domain = F.lit(None).cast("int")
     for k in range(len(names) - 1, -1, -1):
         domain = F.when(F.expr(domains[names[k]]), F.lit(k)).otherwise(domain)
-    known = (labels.select(F.col(id_column).alias("id"), domain.alias("domain")).filter("domain is not null")
-             .groupBy("id").agg(F.min("domain").alias("domain"))
-             .orderBy(F.xxhash64("id"), "id").limit(max_rows))
-    known = stored(known, "labelled")
+    known = stored(labels.select(F.col(id_column).alias("id"), domain.alias("domain")).filter("domain is not null")
+                   .groupBy("id").agg(F.min("domain").alias("domain")), "labels")
+    known = stored(sample_rows(known, "id", max_rows), "labelled")
     sample = cut(read_evidence(texts.join(known.select("id"), "id", "left_semi")).join(known, "id")
                  .select("domain", "evidence"))
     sizes = {r["domain"]: r["n"] for r in sample.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -113,11 +112,13 @@ def learn_domains(texts: DataFrame, labels: DataFrame, domains: Mapping[str, str
 
 
 def fit_rates(members: DataFrame, shares: list[float], main: int, tolerance: float = 1e-4,
-              max_steps: int = 200) -> list[float]:
+              patience: int = 30) -> list[float]:
     """The pull of each domain; a document's rate is 1 less its probabilities times these, at least 0.
 
     ``members`` has ``tokens`` and ``posteriors``. Totals are set so that the domain ``main`` keeps all
-    of its tokens. It stops when every domain's total is within ``tolerance`` of all tokens.
+    of its tokens. It stops when every domain's total is within ``tolerance`` of all tokens. Some targets
+    can't be reached, such as those of a domain without texts: when ``patience`` steps in a row bring the
+    totals no nearer, the nearest rates are returned.
     """
     count = range(len(shares))
     member = [F.col("posteriors")[k] for k in count]
@@ -131,13 +132,18 @@ def fit_rates(members: DataFrame, shares: list[float], main: int, tolerance: flo
     targets = np.array(shares) / shares[main] * have[main]
     # Steps are measured by how far domains share documents; rates held at 0 only make them shorter.
     step = np.linalg.pinv(overlap, rcond=1e-9)
-    for _ in range(max_steps):
+    nearest, best, waited = np.inf, pull.tolist(), 0
+    while waited < patience:
         weight = F.col("tokens") * rate(pull.tolist())
         used = np.array([x or 0.0 for x in members.agg(*(F.sum(weight * m) for m in member)).first()])
-        if np.abs(used - targets).max() <= tolerance * everything:
+        off = np.abs(used - targets).max() / everything
+        waited = 0 if off < nearest - tolerance / 10 else waited + 1
+        if off < nearest:
+            nearest, best = off, pull.tolist()
+        if off <= tolerance:
             break
-        pull += step @ (used - targets)
-    return pull.tolist()
+        pull = pull + step @ (used - targets)
+    return best
 
 
 def rate(pull: list[float]) -> Column:

@@ -16,7 +16,8 @@ from sitefold.llm.packing import pack, pack_documents, sequence_sizes
 from sitefold.llm.repeated_lines import delete_repeated_lines
 from sitefold.llm.repeated_passages import remove_repeats
 from sitefold.llm.shingle_join import link_documents, size_classes
-from sitefold.llm.source_mixing import mix_domains
+from sitefold.llm.source_mixing import fit_rates, mix_domains
+from sitefold.llm.storage import sample_rows
 from sitefold.llm.url_filter import build_cascade, filter_urls
 from sitefold.llm.vector_search import top_products
 
@@ -228,3 +229,18 @@ def test_mixing_without_labels_keeps_everything(spark, documents):
     mixed = mix_domains(documents(["a b", "c"]), labels, {"bad": "toxic = 1", "good": "toxic = 0"},
                         {"bad": 0.5, "good": 0.5}, "good").collect()
     assert [r.copies for r in mixed] == [1, 1]
+
+
+def test_rates_for_targets_out_of_reach(spark):
+    members = spark.createDataFrame([(10, [1.0, 0.0]), (30, [1.0, 0.0])], "tokens long, posteriors array<double>")
+    pull = fit_rates(members, [0.5, 0.5], main=0)
+    assert pull[0] == pytest.approx(0)  # no text belongs to the second domain; the first keeps its size
+
+
+def test_samples_are_the_lowest_hashes_whatever_the_partitions(spark):
+    rows = spark.range(30_000)
+    few = sample_rows(rows.repartition(7), "id", 500)
+    want = rows.orderBy(F.xxhash64("id"), "id").limit(500)
+    assert [r.id for r in few.collect()] == [r.id for r in want.collect()]
+    assert sample_rows(rows, "id", 40_000).count() == 30_000
+    assert sample_rows(rows.limit(0), "id", 5).count() == 0
