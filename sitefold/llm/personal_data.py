@@ -53,6 +53,10 @@ def _is_varied(least: int) -> Callable[[Column], Column]:
                       & (F.size(F.array_distinct(F.split(F.substring(v, 1, 200), ""))) >= least))
 
 
+def _names_password(lower: Column) -> Column:
+    return lower.contains("pass") | lower.contains("pwd") | lower.contains("kennwort") | lower.contains("contraseña")
+
+
 class Kind(NamedTuple):
     """How to propose and confirm one kind of data; ``hint`` is a cheap test of the whole text."""
 
@@ -84,11 +88,11 @@ SCORED = (
          lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"), 0.4, ("ssn", "social security")),
     # generated keys: long runs of the characters of hexadecimal, base64 and their variants
     Kind("key", r"(?<![A-Za-z0-9_+/.-])[A-Za-z0-9_+/-]{16,}+={0,2}+",
-         lambda t: t.rlike("[A-Za-z0-9_+/-]{16}"), _is_varied(8), 0.4,
+         lambda t: t.rlike("(?<![A-Za-z0-9_+/.-])[A-Za-z0-9_+/-]{16}"), _is_varied(8), 0.4,
          ("token", "secret", "key", "bearer", "credential", "authorization")),
     # chosen passwords: only what is assigned to the word itself
     Kind("password", rf"""(?i)(?<=(?:{PASSWORD})["']?\s{{0,3}}[:=]\s{{0,3}}["']?)[^\s"',;]{{8,}}+""",
-         lambda t: t.rlike(rf"""(?i)(?:{PASSWORD})["']?\s{{0,3}}[:=]"""), _is_varied(5), 0.6, ("login", "user", "account")),
+         lambda t: _names_password(F.lower(t)), _is_varied(5), 0.6, ("login", "user", "account")),
 )
 
 
