@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from sitefold.plans.merge import (
 )
 from sitefold.plans.specs import CLINICAL, DEFAULT_LOCATION_NAME, LINKED, SPECS, TableSpec
 from sitefold.session import new_run_dir
+from sitefold.sources.central_uuids import CentralUuids
 from sitefold.sources.growing import GrowingTable
 from sitefold.sources.tables import STACKED_TABLES, DealtTables, StackedTables
 
@@ -275,6 +277,30 @@ def remerge_site(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -
     return a.join(b, "table_name")
 
 
+def central_uuid_index(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE, store_dir: str | None = None,
+                       run_dir: str | None = None, central: CentralInput | None = None) -> DataFrame:
+    """Merge a site with the help of a stored list of central uuids; the list after the merge.
+
+    ``store_dir`` keeps the list (``CentralUuids``). A new one starts with the rows of ``central``, those of
+    ``data_dir`` by default; each finished merge adds the rows that it brought, marked ``added``. A run
+    that stopped is repeated with its ``run_dir``.
+    """
+    stacked = StackedTables(spark, data_dir)
+    central = central or CentralInput.from_stacked(stacked)
+    run_dir = run_dir or new_run_dir(spark, f"merge-{site}")
+    increment = run_dir.rstrip("/").rsplit("/", 1)[-1]
+    listed = CentralUuids(spark, store_dir or new_run_dir(spark, "uuids"))
+    listed.start({t: central.lookup(t) for t in listed.lists})
+    before = listed.known(without=increment)
+    with run_site_merge(spark, stacked, site, run_dir, central=replace(central, uuids=before)) as res:
+        brought = {t: res.inserted(t) for t in listed.lists}
+        listed.extend(brought, increment)
+    rows = [part[t].groupBy("uuid").agg(F.max(SPECS[t].key).alias("central_id"))
+            .select(F.lit(t).alias("table_name"), "uuid", "central_id", F.lit(added).alias("added"))
+            for t in listed.lists for part, added in ((before, False), (brought, True))]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def resume_site_merge(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
                       stop_after: str = "encounter") -> DataFrame:
     """Stop a merge after ``stop_after``, restart it from its run folder; same result."""

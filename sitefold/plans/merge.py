@@ -112,13 +112,15 @@ class CentralInput:
     stored, exact repeats included: key and uuid lookups (skip tests,
     crosswalks, maxima) do not care about repeats, so they read those and
     spare the de-duplicating shuffle of a large central table. ``rows`` and
-    ``tops`` are row counts and highest ids, where the caller knows them.
+    ``tops`` are row counts and highest ids, where the caller knows them, and
+    ``uuids`` lists of every row's uuid and key, where they are stored.
     """
 
     tables: dict[str, DataFrame]
     lookups: dict[str, DataFrame] = field(default_factory=dict)
     rows: dict[str, int] = field(default_factory=dict)
     tops: dict[str, int] = field(default_factory=dict)
+    uuids: dict[str, DataFrame] = field(default_factory=dict)
 
     def lookup(self, table: str) -> DataFrame:
         return self.lookups.get(table, self.tables[table])
@@ -442,7 +444,14 @@ class SiteMerge:
         index = central.select(*cols)
         if spec.skip == SKIP_UUID and not spec.rekey_uuid and spec.name != "user_account":
             at_site = src.select(F.col("uuid").alias("_site_uuid"))
-            index = index.join(at_site, F.col("uuid") == F.col("_site_uuid"), "left_semi")
+            listed = self.result.central_before.uuids.get(spec.name)
+            narrow = index if listed is None else listed.select(spec.key, "uuid")
+            found = narrow.join(at_site, F.col("uuid") == F.col("_site_uuid"), "left_semi")
+            if listed is None or set(cols) == {spec.key, "uuid"}:
+                index = found
+            else:  # pointers are in the rows alone: fetch those of the keys found
+                index = index.join(found.select(F.col(spec.key).alias("_found")), F.col(spec.key) == F.col("_found"),
+                                   "left_semi")
         return index.persist(StorageLevel.MEMORY_AND_DISK)
 
     def _merge_table(self, spec: TableSpec) -> StepResult:

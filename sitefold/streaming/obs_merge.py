@@ -52,7 +52,11 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 
 class ObsMergeStream:
-    """Merge state for one site: the central obs before the stream, parent crosswalks."""
+    """Merge state for one site: the central obs before the stream, parent crosswalks.
+
+    Of ``central_obs`` only ids and uuids are read: a stored list (``CentralUuids.known()["obs"]``) spares
+    each batch the pass over the whole table.
+    """
 
     def __init__(self, spark: SparkSession, central_obs: DataFrame,
                  crosswalks: dict[str, DataFrame], state_dir: str):

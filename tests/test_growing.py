@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from sitefold.jobs import merging, reference_sql
+from sitefold.plans.merge import CentralInput
+from sitefold.sources.central_uuids import LISTED_TABLES
 from sitefold.sources.growing import GrowingTable
+from sitefold.sources.tables import KEYS, StackedTables
 from tests.conftest import rows_of, same_bag, sql_rows
 
 
@@ -39,3 +42,21 @@ def test_merges_add_only_their_rows(spark, sf001, tmp_path):
     assert same_bag(got, want)
     again = merging.append_rows(spark, sf001, store_dir=store)
     assert all(r["appended"] == 0 and r["rows_before"] == r["rows_after"] for r in again.collect())
+
+
+def test_listed_uuids_find_the_same_rows_and_grow_with_central(spark, sf001, tmp_path):
+    store, run = str(tmp_path / "uuids"), str(tmp_path / "run")
+    got = rows_of(merging.central_uuid_index(spark, sf001, store_dir=store, run_dir=run))
+    inserted = {r["table_name"]: r["inserted"] for r in merging.merge_site(spark, sf001).collect()}
+    central = StackedTables(spark, sf001).central
+    for table in LISTED_TABLES:
+        after = {(r["uuid"], r[KEYS[table]]) for r in spark.read.parquet(f"{run}/central/{table}").collect()}
+        old = {r["uuid"] for r in central(table).collect()}
+        listed = [r for r in got if r[0] == table]
+        highest = dict(sorted(after))  # of equal uuids, the last and highest id stays
+        assert {r[1]: r[2] for r in listed} == highest and len(listed) == len(highest)
+        assert {r[1] for r in listed if not r[3]} == old
+        assert sum(r[3] for r in listed) == inserted[table]
+    now = CentralInput.from_snapshot(spark, f"{run}/central", central("facility"))
+    again = merging.central_uuid_index(spark, sf001, store_dir=store, central=now)
+    assert again.filter("added").isEmpty() and again.count() == len(got)
