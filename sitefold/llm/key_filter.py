@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +23,10 @@ class KeyFilter:
 
     def rows(self, df: DataFrame, column: str, held: bool = True) -> DataFrame:
         """Rows whose key may be held, or with ``held=False`` those whose key surely isn't."""
+        return df.mapInArrow(self.chooser(column, held), df.schema)
+
+    def chooser(self, column: str, held: bool = True) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Chooses these rows within a task that goes on with them, which then needs one Python process, not two."""
         shared = self.shared
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,4 +36,4 @@ class KeyFilter:
                 codes = batch.column(column).fill_null(0).to_numpy().view("uint64")
                 yield batch.filter(pa.array(cascade.passes(codes, 0) == held))
 
-        return df.mapInArrow(choose, df.schema)
+        return choose

@@ -14,6 +14,9 @@ Documents with equal sets are joined as one. In a large group of near copies eac
 with a typical one first, that with which it shares most fragments; after that, only documents that are still in different groups are, and
 of these only pairs whose parity sketches don't prove them too different. So no group is expanded
 into all of its pairs, and yet no link between two groups is missed.
+
+A short sketch of fixed size sorts out most pairs where they meet. A longer one, which grows with the
+text, then leaves little more than the pairs that are alike, and n-grams are only moved for these.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitefold.llm.key_filter import KeyFilter
@@ -32,8 +35,9 @@ from sitefold.operators.graph import connected_components
 
 # Fragments in which overlaps are counted; they bound the memory that a very long text needs.
 FRAGMENTS = 16
-# Words of 64 bits in a parity sketch.
+# Words of 64 bits in a short parity sketch, and at most in a long one.
 SKETCH = 8
+LONG_SKETCH = 1 << 14
 
 
 def _sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +66,39 @@ def _sums(values: np.ndarray, counts: np.ndarray, how=np.add) -> np.ndarray:
     return out
 
 
+def _parities(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parity sketches: long ones, where each ends, and short ones, a row per text.
+
+    A bit tells whether an odd number of n-grams fall on it, so two sets differ in at least as many n-grams
+    as their sketches do in bits. A long sketch has a bit or two for each n-gram. Its length is a power of
+    two: folded, it equals a shorter sketch of the same set.
+    """
+    sizes = SKETCH << np.ceil(np.log2(np.clip(counts / (64 * SKETCH), 1, LONG_SKETCH // SKETCH))).astype(np.int64)
+    ends = np.cumsum(sizes)
+    word = (codes >> np.uint64(6)) & np.repeat(sizes - 1, counts).astype(np.uint64)
+    long = np.zeros(int(sizes.sum()), np.uint64)
+    np.bitwise_xor.at(long, np.repeat(ends - sizes, counts) + word.astype(np.int64),
+                      np.uint64(1) << (codes & np.uint64(63)))
+    short = np.bitwise_xor.reduceat(long.reshape(-1, SKETCH), (ends - sizes) // SKETCH, axis=0)
+    return long, ends, short
+
+
+def _bits_apart(a: str, b: str) -> Column:
+    """In how many bits two long sketches differ, the longer one folded to the length of the other."""
+    less = F.size(a) <= F.size(b)
+    short, long = F.when(less, F.col(a)).otherwise(F.col(b)), F.when(less, F.col(b)).otherwise(F.col(a))
+    both = F.struct(short.alias("short"), long.alias("long"))
+
+    def bits(pair: Column) -> Column:
+        step = F.size(pair["short"])
+        folded = lambda at: F.aggregate(F.sequence(at, F.size(pair["long"]) - 1, step), F.lit(0).cast("long"),
+                                        lambda sum_, k: sum_.bitwiseXOR(F.get(pair["long"], k)))
+        return F.aggregate(F.transform(pair["short"], lambda word, at: F.bit_count(word.bitwiseXOR(folded(at)))),
+                           F.lit(0), lambda sum_, n: sum_ + n)
+
+    return F.get(F.transform(F.array(both), bits), F.lit(0))
+
+
 def size_classes(percent: int, largest: int) -> np.ndarray:
     """First size of each class: sets of alike documents lie in one class or in two neighbours."""
     out = [1]
@@ -139,13 +176,11 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_colum
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             codes, counts = _sets(batch.column("text"), length)
-            bit = np.uint64(1) << (codes & np.uint64(63))
-            word = (codes >> np.uint64(6)) % np.uint64(SKETCH)
-            parity = [_sums(np.where(word == k, bit, np.uint64(0)), counts, np.bitwise_xor)
-                      for k in range(SKETCH)]
+            long, ends, short = _parities(codes, counts)
+            parity = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), _long(long))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), _long(counts), _long(_set_codes(codes, counts)), *map(_long, parity)],
-                ["id", "n", "set", *sketch])
+                [batch.column("id"), _long(counts), _long(_set_codes(codes, counts)), parity,
+                 *(_long(column.copy()) for column in short.T)], ["id", "n", "set", "parity", *sketch])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -164,11 +199,11 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_colum
                  pa.ListArray.from_arrays(pa.array(np.append(first, len(place)), pa.int32()), _long(codes))],
                 ["set", "fragment", "grams"])
 
-    members = stored(texts.mapInArrow(summarise, "id long, n long, set long, "
+    members = stored(texts.mapInArrow(summarise, "id long, n long, set long, parity array<long>, "
                                       + ", ".join(f"{s} long" for s in sketch)), "sets")
     filled = members.filter("n > 0 and id is not null")
     sets = filled.groupBy("set").agg(F.min("id").alias("first"), F.first("n").alias("n"),
-                                     *(F.first(s).alias(s) for s in sketch))
+                                     F.first("parity").alias("parity"), *(F.first(s).alias(s) for s in sketch))
     by_signature = Window.partitionBy("signature").orderBy("set")
     met = (texts.filter("id is not null").mapInArrow(sign, "signature long, set long")
            .withColumn("before", F.lag("set").over(by_signature))
@@ -177,7 +212,7 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_colum
     met = stored(met, "met")
     typical = met.groupBy("set").agg(F.count(F.lit(1)).alias("shared"))
     known = stored(sets.join(typical, "set"), "known")
-    met = met.join(known, "set")
+    met = met.join(known.drop("parity"), "set")
 
     def side(name: str) -> list:
         return [F.col("set").alias(name), F.col("n").alias(f"n_{name}"), F.col("first").alias(f"first_{name}"),
@@ -195,13 +230,21 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_colum
              .groupBy("set", "b").agg(F.count(F.lit(1)).alias("together"))
              .join(known.select(*side("a"), "set"), "set").join(known.select(*side("b")), "b").filter(near)
              .groupBy("a").agg(F.max_by(F.struct(*ends), F.struct("together", "b")).alias("star")).select("star.*"))
-    stars = stored(stars, "stars")
-    # The first document of each set stands for it; only those that met another are read again.
-    wanted = known.select(F.col("first").alias("id"))
-    segments = stored(KeyFilter(wanted).rows(texts, "id").join(wanted, "id", "left_semi")
-                      .mapInArrow(segment, "set long, fragment long, grams array<long>")
-                      .dropDuplicates(["set", "fragment"]), "segments")
-    links = cut(_overlaps(stars.select("a", "b", "n_a", "n_b"), segments, percent))
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        """Those of the pairs that are linked, as ``a`` and ``b``."""
+        parity = lambda name: known.select(F.col("set").alias(name), F.col("parity").alias(f"parity_{name}"))
+        pairs = stored(pairs.join(parity("a"), "a").join(parity("b"), "b")
+                       .filter(_bits_apart("parity_a", "parity_b") <= most).select(*ends), "pairs")
+        # The first document of each set stands for it; only those in a pair are needed again.
+        wanted = pairs.select(F.explode(F.array("first_a", "first_b")).alias("id")).distinct()
+        chosen = KeyFilter(wanted).chooser("id")
+        segments = stored(texts.mapInArrow(lambda batches: segment(chosen(batches)),
+                                           "set long, fragment long, grams array<long>")
+                          .dropDuplicates(["set", "fragment"]), "segments")
+        return cut(_overlaps(pairs.select("a", "b", "n_a", "n_b"), segments, percent))
+
+    links = alike(stars)
 
     groups = connected_components(known.select(F.col("set").alias("node")),
                                   links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
@@ -212,9 +255,8 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_colum
     rest = (grouped.select("signature", F.col("label").alias("label_a"), *side("a"))
             .join(grouped.select("signature", F.col("label").alias("label_b"), *side("b")), "signature")
             .filter((F.col("a") < F.col("b")) & (F.col("label_a") != F.col("label_b")) & near)
-            .select("a", "b", "n_a", "n_b").distinct())
-    more = cut(_overlaps(rest, segments, percent))
-    links = links.unionByName(more)
+            .select(*ends).distinct())
+    links = links.unionByName(alike(rest))
 
     groups = connected_components(known.select(F.col("set").alias("node")),
                                   links.select(F.col("a").alias("src"), F.col("b").alias("dst")))

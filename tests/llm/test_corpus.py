@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sitefold.llm.packing import pack, pack_documents, sequence_sizes
 from sitefold.llm.repeated_lines import delete_repeated_lines
 from sitefold.llm.repeated_passages import remove_repeats
-from sitefold.llm.shingle_join import link_documents, size_classes
+from sitefold.llm.shingle_join import _bits_apart, _parities, link_documents, size_classes
 from sitefold.llm.source_mixing import fit_rates, mix_domains
 from sitefold.llm.storage import sample_rows
 from sitefold.llm.url_filter import build_cascade, filter_urls
@@ -63,6 +63,25 @@ def test_similar_documents(documents, length, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts, length, percent)
 
 
+def test_sketches_prove_long_sets_apart_that_are_half_alike(spark):
+    rng = np.random.default_rng(3)
+    grams = rng.integers(0, 2 ** 64, 40_000, dtype=np.uint64)
+    # the first set against itself, one with 4 percent fewer, a longer one, and one that shares 60 percent of all
+    sets = [grams[:4000], grams[:3840], grams[:4400], grams[1000:5000], grams[:0]]
+    long, ends, short = _parities(np.concatenate(sets), np.array([len(s) for s in sets]))
+    assert len({int(n) for n in np.diff(ends, prepend=0)}) == 3  # of different lengths, which are folded
+    assert short.shape == (len(sets), 8)
+    parts = [part.view(np.int64).tolist() for part in np.split(long, ends[:-1])]
+    rows = spark.createDataFrame([(i, parts[0], part) for i, part in enumerate(parts)], "i int, a array<long>, b array<long>")
+    apart = {r.i: r.n for r in rows.select("i", _bits_apart("a", "b").alias("n")).collect()}
+    turned = {r.i: r.n for r in rows.select("i", _bits_apart("b", "a").alias("n")).collect()}
+    assert apart == turned
+    for i, other in enumerate(sets):
+        assert apart[i] <= len(np.setxor1d(sets[0], other))
+    most = 8000 * 20 // 180  # n-grams in which sets of this size differ if 80 percent are shared
+    assert apart[0] == 0 and apart[1] > 100 and apart[3] > most
+
+
 def test_sizes_of_alike_sets_lie_in_neighbouring_classes():
     starts = size_classes(90, 3000)
     for n in range(1, 2700):
