@@ -14,7 +14,7 @@ from sitefold.jobs.reports import REPORTS
 from sitefold.plans.merge import CentralInput, MergeStopped, lookup_location_id, merge_site
 from sitefold.plans.specs import CLINICAL, DEFAULT_LOCATION_NAME
 from sitefold.session import new_run_dir
-from sitefold.sources.tables import SCHEMAS, StackedTables, schema_of
+from sitefold.sources.tables import SCHEMAS, DealtTables, StackedTables, schema_of
 from tests.conftest import rows_of, same_bag, sql_rows
 
 T0 = dt.datetime(2020, 1, 1)
@@ -65,6 +65,17 @@ def small_case(spark):
     return merge_site(spark, st, "a", new_run_dir(spark, "case"))
 
 
+def test_dealt_tables_shuffle_only_repeated_rows_whole(spark, tmp_path):
+    rows = [person("f0001", 1, "a"), person("f0001", 1, "a"), person("f0002", 1, "b"), person("central", 2, "c"),
+            person("f0001", None, "d"), person("f0001", None, "d"), person("f0002", None, "e")]
+    stacked = StackedTables(spark, write_tables(spark, {"person": rows, "facility": []}))
+    dealt = DealtTables.deal(stacked, ["person"], str(tmp_path))
+    found = sorted((r.db, r.person_id or 0, r.uuid) for r in dealt.raw("person").collect())
+    assert found == [("central", 2, "c"), ("f0001", 0, "d"), ("f0001", 1, "a"), ("f0002", 0, "e"), ("f0002", 1, "b")]
+    repeated = spark.read.parquet(f"{tmp_path}/repeated/person.parquet").collect()
+    assert sorted((r._db, r._person_id or 0) for r in repeated) == [("f0001", 0), ("f0001", 1)]
+
+
 def test_person_crosswalk(small_case):
     xw = {r["source_id"]: r["target_id"] for r in small_case.crosswalks["person"].collect()}
     assert xw == {1: 3, 2: 4, 4: 5}
