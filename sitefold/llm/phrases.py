@@ -3,14 +3,18 @@
 The graph is a de Bruijn graph: every word in a text starts an edge, the run of up to ``longest`` words
 from there, and runs that overlap share a node. Equal edges are added up, so an edge weighs as much as
 the places that it stands for. A shorter phrase is a node further up, and its count is the flow through
-it: all edges that begin with it, those that a piece's end cuts short included. So all counts come from
-one aggregation.
+it: all edges that begin with it, those that a piece's end cuts short included.
 
 Only frequent phrases matter, and all words, pairs and triples in a frequent phrase are frequent as well.
-These are counted first; edges then end before the first rare one, which leaves no frequent phrase out,
-and few of them remain. (In a large corpus most pairs are frequent, but most triples are still rare.) A
-bit array of fixed size tells which are frequent. The more there are, the more rare ones slip through;
-these cost time, but no count changes.
+These are counted first, by their codes; edges then end before the first rare one, which leaves no frequent
+phrase out, and few of them remain. (In a large corpus most pairs are frequent, but most triples are still
+rare.) A bit array of fixed size tells which are frequent. The more there are, the more rare ones slip
+through; these cost time, but no count changes.
+
+So only edges over three words are still to be added up. Of the shorter runs just the words are missing.
+Nearly every task meets the common ones; if each handed them on, there would be as many rows as tasks times
+runs. Texts are therefore dealt to shelves by a hash, each count comes with the shelf of a text that has the
+run, and only texts on that shelf spell it.
 
 A node with a single way on, or a single way to it, is no phrase of its own but part of a longer one;
 such unary paths are compacted into the longer phrase.
@@ -35,6 +39,10 @@ SPACES = b" \t"
 
 # Bits of the array that tells frequent words, pairs and triples; it takes 16 MB, however many there are.
 FILTER_BITS = 27
+# Words in the longest runs that are counted by their codes.
+COUNTED = 3
+# Bits of a text's shelf.
+SHELF_BITS = 8
 # Runs of words that a task adds up before it hands them on.
 MOST_WAITING = 1 << 19
 
@@ -61,18 +69,21 @@ class _Runs:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Codes of words, pairs and triples, with how often each occurs."""
+    """Codes of words, pairs and triples, with how often each occurs and the shelf of a text that has it."""
     waiting, size = [], 0
 
     def flush() -> pa.RecordBatch:
-        codes, times = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(times.astype(np.int64))],
-                                          ["code", "times"])
+        codes, shelves = (np.concatenate(parts) for parts in zip(*waiting))
+        codes, first, times = np.unique(codes, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(shelves[first]),
+                                           pa.array(times.astype(np.int64))], ["code", "shelf", "times"])
 
     for batch in slices(batches):
         found = _Runs(batch)
-        waiting += [found.codes, found.pairs[found.joined], found.triples[found.joined_twice]]
-        size += sum(map(len, waiting[-3:]))
+        shelf = batch.column("shelf").to_numpy()[found.words.text_of]
+        waiting += [(found.codes, shelf), (found.pairs[found.joined], shelf[:-1][found.joined]),
+                    (found.triples[found.joined_twice], shelf[:-2][found.joined_twice])]
+        size += sum(len(codes) for codes, _ in waiting[-3:])
         if size > 4 * MOST_WAITING:
             yield flush()
             waiting, size = [], 0
@@ -95,19 +106,41 @@ def _held(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
-EDGES = "lang string, gram array<long>, times long, word string"
+def _places(counted: DataFrame) -> DataFrame:
+    """Two codes for every run on its shelf; the shelf is in the bits that choose a code's slot."""
+    shelf = F.shiftleft(F.col("shelf").cast("long"), 64 - SHELF_BITS)
+    return counted.select(F.explode(F.array(F.col("code").bitwiseXOR(shelf),
+                                            F.shiftleft("code", 32).bitwiseXOR(shelf))).alias("code"))
+
+
+def _spelt_here(places: np.ndarray, codes: np.ndarray, shelf: np.ndarray) -> np.ndarray:
+    """Whether texts on ``shelf`` are to spell a run; ``places`` has the bits of ``_places``."""
+    shelf = shelf.astype(np.uint64) << np.uint64(64 - SHELF_BITS)
+    out = _held(places, codes ^ shelf)
+    out[out] = _held(places, (codes[out] << np.uint64(32)) ^ shelf[out])
+    return out
+
+
+EDGES = "lang string, gram array<long>, times long, code long, word string"
 
 
-def _edges(batches: Iterator[pa.RecordBatch], bits: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
-    """Runs of words with how often each occurs, each language's number of words, and a word for every code."""
+def _edges(batches: Iterator[pa.RecordBatch], bits: np.ndarray, longest: int, above: int = 0,
+           places: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Runs of more than ``above`` words with how often each occurs, and each language's number of words.
+
+    With ``places``, also the words of the counted runs that are to be spelt here, with the run's code;
+    a single word comes with its text.
+    """
     known: set[int] = set()
     names: dict[str, int] = {}
     waiting, size = [], 0
 
-    def rows(lang, grams: pa.Array, times: np.ndarray, words: list[str] | None = None) -> pa.RecordBatch:
+    def rows(lang, grams: pa.Array, times: np.ndarray, codes: np.ndarray | None = None,
+             words: list[str | None] | None = None) -> pa.RecordBatch:
+        codes = pa.array(codes.view(np.int64)) if codes is not None else pa.nulls(len(times), pa.int64())
         texts = pa.array(words, pa.string()) if words is not None else pa.nulls(len(times), pa.string())
-        return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), grams, pa.array(times, pa.int64()), texts],
-                                          ["lang", "gram", "times", "word"])
+        return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), grams, pa.array(times, pa.int64()), codes, texts],
+                                          ["lang", "gram", "times", "code", "word"])
 
     def lists(grams: np.ndarray, lengths: np.ndarray) -> pa.Array:
         filled = grams[np.arange(grams.shape[1]) < lengths[:, None]]
@@ -133,31 +166,40 @@ def _edges(batches: Iterator[pa.RecordBatch], bits: np.ndarray, longest: int) ->
         totals = np.bincount(found.lang, minlength=len(found.names))
         yield rows(found.names, lists(np.zeros((len(totals), 1), np.uint64), np.zeros(len(totals), np.int64)), totals)
         none = np.zeros(longest, dtype=bool)
+        first = _held(bits, found.codes)
         second = np.append(found.joined & _held(bits, found.pairs), none)
         further = np.append(found.joined_twice & _held(bits, found.triples), none)
-        at = np.flatnonzero(_held(bits, found.codes))
+        padded = np.append(found.codes, np.zeros(max(longest, COUNTED), np.uint64))
+        if places is not None:
+            shelf = batch.column("shelf").to_numpy()[found.words.text_of]
+            counted = (found.codes, first), (found.pairs, second), (found.triples, further)
+            parts = []
+            for n, (codes, frequent) in enumerate(counted[:longest], 1):
+                at = np.flatnonzero(frequent)
+                at = at[_spelt_here(places, codes[at], shelf[at])]
+                parts.append((codes[at], at, np.full(len(at), n)))
+            codes, at, lengths = (np.concatenate(part) for part in zip(*parts))
+            codes, one = np.unique(codes, return_index=True)
+            new = np.array([code not in known for code in codes.tolist()], dtype=bool)
+            codes, at, lengths = codes[new], at[one[new]], lengths[one[new]]
+            known.update(codes.tolist())
+            ends = np.append(found.words.starts, len(found.words.data))
+            texts = [found.words.data[ends[i]:ends[i + 1]].tobytes().rstrip(PIECE_ENDS + SPACES).lower().decode()
+                     if n == 1 else None for i, n in zip(at.tolist(), lengths.tolist())]
+            if len(codes):
+                grams = lists(padded[at[:, None] + np.arange(COUNTED)], lengths)
+                yield rows([found.names[i] for i in found.lang[at]], grams, np.zeros(len(at), np.int64), codes, texts)
+        at = np.flatnonzero(first)
         lengths, alive = np.ones(len(at), np.int64), np.ones(len(at), dtype=bool)
-        padded = np.append(found.codes, np.zeros(longest, np.uint64))
-        grams = np.zeros((len(at), longest), np.uint64)
-        grams[:, 0] = padded[at]
         for k in range(1, longest):
             alive &= second[at] if k == 1 else further[at + k - 2]
             lengths += alive
-            grams[:, k] = np.where(alive, padded[at + k], np.uint64(0))
+        at, lengths = at[lengths > above], lengths[lengths > above]
+        grams = np.where(np.arange(longest) < lengths[:, None], padded[at[:, None] + np.arange(longest)], np.uint64(0))
         own = np.array([names.setdefault(name, len(names)) for name in found.names])
-        waiting.append([runs(grams.ravel(), longest)[::longest] if len(at) else grams[:, 0],
+        waiting.append([runs(grams.ravel(), longest)[::longest] if len(at) else padded[:0],
                         own[found.lang[at]], lengths, grams, np.ones(len(at), np.int64)])
         size += len(at)
-        # the text of every word that this task hasn't named yet
-        codes, first = np.unique(found.codes[at], return_index=True)
-        new = [k for k, code in enumerate(codes.tolist()) if code not in known]
-        known.update(codes[new].tolist())
-        ends = np.append(found.words.starts, len(found.words.data))
-        texts = [found.words.data[ends[i]:ends[i + 1]].tobytes().rstrip(PIECE_ENDS + SPACES).lower().decode()
-                 for i in at[first[new]].tolist()]
-        if new:
-            yield rows([found.names[i] for i in found.lang[at[first[new]]]],
-                       lists(codes[new][:, None], np.ones(len(new), np.int64)), np.zeros(len(new), np.int64), texts)
         if size > MOST_WAITING:
             waiting = [added_up()]
             size = len(waiting[0][0])
@@ -169,7 +211,7 @@ def _edges(batches: Iterator[pa.RecordBatch], bits: np.ndarray, longest: int) ->
 
 
 def find_phrases(docs: DataFrame, longest: int = 5, min_count: int = 100, top: int = 2000, absorbed_percent: int = 100,
-                 text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+                 text_column: str = "text", lang_column: str = "lang", id_column: str | None = None) -> DataFrame:
     """Each language's ``top`` phrases of 2 to ``longest`` words that stand together most surely.
 
     A-Z are read as a-z. Phrases lie between punctuation marks and line ends. ``a`` is how often a phrase
@@ -178,23 +220,31 @@ def find_phrases(docs: DataFrame, longest: int = 5, min_count: int = 100, top: i
     (the first such). Phrases under ``min_count`` don't count. Neither do those inside a longer one that
     occurs ``absorbed_percent`` percent as often. Equal scores are ordered by ``a``, then by phrase. Null
     texts have no words, a null language is ``und``, and without texts there are no phrases. Rows that are
-    repeated count each time.
+    repeated count each time. An ``id_column`` changes no result; it saves work where many texts are equal.
     """
     if longest < 2 or min_count < 1 or not 0 < absorbed_percent <= 100:
         raise ValueError("longest must be at least 2, min_count at least 1, and absorbed_percent from 1 to 100")
+    told_by = [docs[f"`{c}`"] for c in (text_column, id_column) if c is not None]
     texts = docs.select(docs[f"`{text_column}`"].alias("text"),
-                        F.coalesce(docs[f"`{lang_column}`"].cast("string"), F.lit("und")).alias("lang"))
-    frequent = (texts.mapInArrow(_count, "code long, times long").groupBy("code").agg(F.sum("times").alias("times"))
-                .filter(F.col("times") >= min_count).select("code"))
-    bits = docs.sparkSession.sparkContext.broadcast(_bits(frequent))
-    edges = stored(texts.mapInArrow(lambda batches: _edges(batches, bits.value, longest), EDGES), "edges")
+                        F.coalesce(docs[f"`{lang_column}`"].cast("string"), F.lit("und")).alias("lang"),
+                        F.shiftrightunsigned(F.xxhash64(*told_by), 64 - SHELF_BITS).cast("short").alias("shelf"))
+    # Tasks have added up what they can; dealt by code first, the rows aren't added up (and spilled) there again.
+    counted = (texts.mapInArrow(_count, "code long, shelf short, times long").repartition("code").groupBy("code")
+               .agg(F.min("shelf").alias("shelf"), F.sum("times").alias("a")).filter(F.col("a") >= min_count))
+    counted = stored(counted, "counted")
+    send = docs.sparkSession.sparkContext.broadcast
+    bits, places = send(_bits(counted)), send(_bits(_places(counted)))
+    edges = stored(texts.mapInArrow(lambda batches: _edges(batches, bits.value, longest, COUNTED, places.value), EDGES),
+                   "edges")
 
     totals = edges.filter(F.size("gram") == 0).groupBy("lang").agg(F.sum("times").alias("n"))
-    lexicon = edges.filter("word is not null").groupBy(F.get("gram", F.lit(0)).alias("code")).agg(F.min("word").alias("word"))
-    flow = (edges.filter((F.size("gram") > 0) & F.col("word").isNull())
-            .select("lang", "times", F.explode(F.transform(F.sequence(F.lit(1), F.size("gram")),
+    spelt = edges.filter("code is not null").dropDuplicates(["code"]).join(counted, "code")
+    lexicon = edges.filter("word is not null").groupBy("code").agg(F.min("word").alias("word"))
+    flow = (edges.filter(F.size("gram") > COUNTED)
+            .select("lang", "times", F.explode(F.transform(F.sequence(F.lit(COUNTED + 1), F.size("gram")),
                                                            lambda k: F.slice("gram", F.lit(1), k))).alias("gram"))
-            .groupBy("lang", "gram").agg(F.sum("times").alias("a")).filter(F.col("a") >= min_count))
+            .groupBy("lang", "gram").agg(F.sum("times").alias("a")).filter(F.col("a") >= min_count)
+            .unionByName(spelt.select("lang", "gram", "a")))
     flow = stored(flow, "flow")
     phrases = flow.filter(F.size("gram") > 1)
 

@@ -137,4 +137,4 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2000 phrases whose words stand together most surely."""
-    return find_phrases(table(spark, data_dir, "documents"))
+    return find_phrases(table(spark, data_dir, "documents"), id_column="doc_id")

@@ -76,6 +76,21 @@ def test_small_filter_and_batches_change_nothing(spark):
         n for (_, gram), n in flows[0].items() if not gram)
 
 
+@pytest.mark.parametrize("copies", [False, True])
+def test_tasks_do_not_all_hand_on_the_same_runs(spark, monkeypatch, copies):
+    pick = random.Random(5)
+    words = [f"w{k}" for k in range(12)]
+    docs = [(k, " ".join(pick.choices(words, k=60)), "en") for k in range(1 if copies else 320)]
+    docs = [(k, docs[k % len(docs)][1], "en") for k in range(320)]
+    made = spark.createDataFrame(docs, "id long, text string, lang string").repartition(40)
+    kept, stored = {}, phrases.stored
+    monkeypatch.setattr(phrases, "stored", lambda df, label: kept.setdefault(label, stored(df, label)))
+    got = phrases.find_phrases(made, min_count=20, id_column="id")
+    assert sorted(tuple(r) for r in got.collect()) == plain([d[1:] for d in docs], 5, 20, 2000, 100)
+    short = kept["edges"].filter("size(gram) between 1 and 3")
+    assert short.count() < 8 * short.select("gram").distinct().count()
+
+
 def test_no_texts_no_phrases(spark):
     none = spark.createDataFrame([], COLUMNS)
     assert phrases.find_phrases(none).count() == 0
